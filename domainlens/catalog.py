@@ -6,7 +6,7 @@ folder holding the stored Parquet tables.
 
 from __future__ import annotations
 
-from domainlens.plans import ages, dns_reports, enrich, feed, lookups
+from domainlens.plans import ages, dns_reports, enrich, feed, lookups, pages
 
 JOBS = {
     # feed
@@ -65,4 +65,15 @@ JOBS = {
     "lookup_refresh": lookups.lookup_refresh,
     # enrichment
     "enrich_domains": enrich.enrich_domains,
+    "crawl_raw_capture": pages.crawl_raw_capture,
+    "append_crawl": pages.append_crawl,
+    "crawl_error_rows": pages.crawl_error_rows,
+    "page_title": pages.page_title,
+    "page_description": pages.page_description,
+    "parked_page_class": pages.parked_page_class,
+    "latest_page_per_domain": pages.latest_page_per_domain,
+    "page_language": pages.page_language,
+    "language_model_accuracy": pages.language_model_accuracy,
+    "page_translation": pages.page_translation,
+    "page_profile": pages.page_profile,
 }

@@ -1,4 +1,5 @@
-SELECT domain, arg_max(fetch_id, (fetched_at, fetch_id)) AS fetch_id, max(fetched_at) AS fetched_at,
-       arg_max(status_code, (fetched_at, fetch_id)) AS status_code,
-       arg_max(error_kind, (fetched_at, fetch_id)) AS error_kind, count(*) AS fetches
-FROM http_responses GROUP BY domain
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY domain ORDER BY fetched_at DESC, fetch_id DESC) AS rn,
+         count(*) OVER (PARTITION BY domain) AS fetches
+  FROM http_responses)
+SELECT domain, fetch_id, fetched_at, status_code, error_kind, fetches FROM r WHERE rn = 1
