@@ -6,7 +6,8 @@ folder holding the stored Parquet tables.
 
 from __future__ import annotations
 
-from domainlens.plans import ages, dns_reports, enrich, feed, lookups, pages
+from domainlens.plans import (ages, dns_reports, enrich, feed, ingest, lookups, networks, pages,
+                              verdicts)
 
 JOBS = {
     # feed
@@ -76,4 +77,20 @@ JOBS = {
     "language_model_accuracy": pages.language_model_accuracy,
     "page_translation": pages.page_translation,
     "page_profile": pages.page_profile,
+    "daily_feed_ingest": ingest.daily_feed_ingest,
+    "feed_sized_shards": ingest.feed_sized_shards,
+    "feed_equal_shards": ingest.feed_equal_shards,
+    "dns_profile_clean": ingest.dns_profile_clean,
+    "dns_profile_daily": ingest.dns_profile_daily,
+    "dns_profile_refresh": ingest.dns_profile_refresh,
+    "daily_update": ingest.daily_update,
+    "publish_serving_table": ingest.publish_serving_table,
+    "decision_flag": verdicts.decision_flag,
+    "mail_block_reasons": verdicts.mail_block_reasons,
+    "mail_provider_share": networks.mail_provider_share,
+    "ns_provider_share": networks.ns_provider_share,
+    "spf_include_providers": networks.spf_include_providers,
+    "dmarc_policy_mix": networks.dmarc_policy_mix,
+    "threat_neighbors": networks.threat_neighbors,
+    "domain_link_components": networks.domain_link_components,
 }

@@ -31,28 +31,60 @@ ENRICHED_COLUMNS = [
     "is_new_domain", "decision_flag"]
 
 
+# Columns a lookup join adds (name -> type), filled with NULL, or false for
+# flags, when that lookup is not supplied.
+ABSENT_LOOKUP = {
+    "tld_lookup": {"tld_country": "string", "tld_manager": "string"},
+    "mx_status": {"mbp": "string", "type": "string", "country": "string",
+                  "mx_status_flag": "string", "is_mailable": False, "is_disposable": False,
+                  "is_known_mbp": False},
+    "phishing_domains": {"is_phishing": False},
+    "malware_domains": {"is_malware": False},
+    "webmail": {"wm_country": "string", "wm_group": "string", "is_webmail": False},
+    "top_1m": {"top_domain_rank": "int"},
+    "asn_ip4": {"isp": "string", "isp_country": "string"},
+    "create_date": {"create_date": "timestamp_ntz"},
+}
+
+
+def _absent(name: str) -> list:
+    return [F.lit(False).alias(c) if v is False else F.lit(None).cast(v).alias(c)
+            for c, v in ABSENT_LOOKUP[name].items()]
+
+
 def enrich(profile: DataFrame, lookups: dict[str, DataFrame], as_of: _dt.date | str,
            parking: str = "clean", strict_mailable: bool = False,
            keys: tuple[str, ...] = ("domain",)) -> DataFrame:
     """Enrich DNS profile rows into the 44-column table.
 
-    ``parking`` picks the clean or refresh parking rules; ``keys`` is the
+    ``lookups`` maps lookup names (see
+    :data:`domainlens.plans.lookups.LOOKUP_TABLES`) to tables; a lookup left
+    out adds its columns as NULL (flags false).  ``parking`` picks the clean
+    or refresh parking rules; ``keys`` is the
     distinct-on key (``("shard", "domain")`` keeps one row per domain within
     each shard).  Flags run in the stored order: SPF block, parking (which
     reads the provider status before the suffix override), new domain, the
     mx-suffix override, mailable, then the decision."""
-    df = joins.join_tld(profile, lookups["tld_lookup"])
-    df = joins.join_mx_status(df, lookups["mx_status"])
-    df = joins.join_threat_lists(df, lookups["phishing_domains"], lookups["malware_domains"])
-    df = joins.join_webmail(df, lookups["webmail"])
-    df = joins.join_top_rank(df, lookups["top_1m"])
-    df = joins.join_asn_range(df, lookups["asn_ip4"])
-    df = joins.join_create_date(df, lookups["create_date"])
+    steps = [
+        ("tld_lookup", lambda d, t: joins.join_tld(d, t)),
+        ("mx_status", lambda d, t: joins.join_mx_status(d, t)),
+        ("phishing_domains", lambda d, t: joins.join_flag_lookup(d, t, "is_phishing")),
+        ("malware_domains", lambda d, t: joins.join_flag_lookup(d, t, "is_malware")),
+        ("webmail", lambda d, t: joins.join_webmail(d, t)),
+        ("top_1m", lambda d, t: joins.join_top_rank(d, t)),
+        ("asn_ip4", lambda d, t: joins.join_asn_range(d, t)),
+        ("create_date", lambda d, t: joins.join_create_date(d, t)),
+    ]
+    df = profile
+    for name, step in steps:
+        table = lookups.get(name)
+        df = step(df, table) if table is not None else df.select("*", *_absent(name))
     df = df.withColumn("is_spf_block", flags.spf_block())
     park = flags.parked_refresh() if parking == "refresh" else flags.parked_clean()
     df = df.withColumn("is_parked", park)
     df = df.withColumn("is_new_domain", flags.new_domain(as_of))
-    df = joins.override_by_mx_suffix(df, lookups["mx_suffix"])
+    if lookups.get("mx_suffix") is not None:
+        df = joins.override_by_mx_suffix(df, lookups["mx_suffix"])
     df = df.withColumn("is_mailable", flags.mailable(strict_mailable))
     df = df.withColumn("decision_flag", flags.decision())
     extra = [k for k in keys if k not in ENRICHED_COLUMNS]
