@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from domainlens.plans import (ages, dns_reports, enrich, feed, ingest, lookups, networks, pages,
                               verdicts)
+from domainlens.streaming import jobs as stream_jobs
 
 JOBS = {
     # feed
@@ -93,4 +94,10 @@ JOBS = {
     "dmarc_policy_mix": networks.dmarc_policy_mix,
     "threat_neighbors": networks.threat_neighbors,
     "domain_link_components": networks.domain_link_components,
+    "feed_stream_daily_counts": stream_jobs.feed_stream_daily_counts,
+    "feed_stream_first_listing": stream_jobs.feed_stream_first_listing,
+    "feed_stream_threat_alerts": stream_jobs.feed_stream_threat_alerts,
+    "dns_stream_failure_windows": stream_jobs.dns_stream_failure_windows,
+    "crawl_stream_parked_counts": stream_jobs.crawl_stream_parked_counts,
+    "dns_stream_latest_state": stream_jobs.dns_stream_latest_state,
 }

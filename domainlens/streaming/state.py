@@ -1,0 +1,59 @@
+"""Per-key state of the streaming latest-answer table.
+
+The state of a ``(qname, rtype)`` key is its newest lookup only: the time,
+whether any row of it was ok, and its distinct ok ``(pos, rdata)`` records.
+Rows older than the state are ignored, rows of the same time are merged,
+and a newer time replaces the state.  Rows of a key arrive as an iterator
+of Arrow batches, so even a name recorded millions of times is processed in
+bounded memory.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+
+LATEST_STATE_SCHEMA = "resolved_us long, ok boolean, records_json string"
+LATEST_OUTPUT_SCHEMA = ("qname string, rtype string, resolved_at timestamp_ntz, status string, "
+                        "records array<string>")
+
+
+def _micros(s: pd.Series) -> pd.Series:
+    return pd.to_datetime(s).astype("datetime64[us]").astype("int64")
+
+
+def merge_latest(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Fold new answer rows of one key into its state; emit the key's
+    current row when it changed."""
+    if state.exists:
+        t, ok, recs_json = state.get
+        recs = {tuple(r) for r in json.loads(recs_json)}
+    else:
+        t, ok, recs = None, False, set()
+    changed = not state.exists
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        us = _micros(pdf["resolved_at"])
+        newest = int(us.max())
+        if t is None or newest > t:
+            t, ok, recs, changed = newest, False, set(), True
+        same = pdf[us == t]
+        good = same[same["status"] == "ok"]
+        new = {(int(p), r) for p, r in zip(good["pos"], good["rdata"])}
+        if (len(good) and not ok) or (new - recs):
+            changed = True
+        ok = ok or len(good) > 0
+        recs |= new
+    if not changed or t is None:
+        return
+    ordered = sorted(recs)
+    state.update((t, ok, json.dumps(ordered)))
+    yield pd.DataFrame({
+        "qname": [key[0]], "rtype": [key[1]],
+        "resolved_at": [pd.Timestamp(t, unit="us")],
+        "status": ["ok" if ok else "error"],
+        "records": [[r for _, r in ordered] if ok else None],
+    })
