@@ -100,4 +100,6 @@ JOBS = {
     "dns_stream_failure_windows": stream_jobs.dns_stream_failure_windows,
     "crawl_stream_parked_counts": stream_jobs.crawl_stream_parked_counts,
     "dns_stream_latest_state": stream_jobs.dns_stream_latest_state,
+    "enrich_shards_refresh": enrich.enrich_shards_refresh,
+    "domain_lookup_batch": enrich.domain_lookup_batch,
 }

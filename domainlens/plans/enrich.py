@@ -11,15 +11,17 @@ bucket table and the fixed lookups travel, each behind a size check.
 from __future__ import annotations
 
 import datetime as _dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domainlens.operators import flags, joins
+from domainlens.functions.names import last_label, normalize_name
+from domainlens.operators import dns, flags, joins
 from domainlens.operators.dedup import one_row_per_key
 from domainlens.plans.lookups import build_lookups
-from domainlens.plans.profile import clean_profile
-from domainlens.session import read_table, run_date_after
+from domainlens.plans.profile import clean_profile, profile_rows
+from domainlens.session import job_dir, read_table, run_date_after
 
 ENRICHED_COLUMNS = [
     "domain", "ns", "suffix", "tld_country", "tld_manager", "a", "isp", "isp_country", "ptr",
@@ -103,3 +105,65 @@ def enrich_domains(spark: SparkSession, base: str, as_of: _dt.date | str | None
     rules = read_table(spark, base, "suffix_rules")
     as_of = as_of or run_date_after(answers, "resolved_at")
     return enrich(clean_profile(answers, rules), build_lookups(spark, base), as_of)
+
+
+def enrich_shards(spark: SparkSession, profiles: str, lookups: dict[str, DataFrame],
+                  as_of: _dt.date | str, out: str) -> DataFrame:
+    """Enrich every refresh-profile file under ``profiles`` in one scan,
+    with the refresh parking rules, the suffix reduced to its last label,
+    and one row per domain within each input file; writes one output folder
+    per input file (``shard=<file name>``) and returns the written rows."""
+    rows = (spark.read.parquet(profiles)
+            .withColumn("shard", F.col("_metadata.file_name"))
+            .withColumn("suffix", last_label("suffix")))
+    enriched = enrich(rows, lookups, as_of, parking="refresh", keys=("shard", "domain"))
+    enriched.write.mode("overwrite").partitionBy("shard").parquet(out)
+    return spark.read.parquet(out)
+
+
+def write_refresh_shards(spark: SparkSession, base: str, out: str, shards: int = 10) -> str:
+    """Refresh profiles of the resolved feed listings, as resolution hands
+    them over: one file per feed shard, one row per listing (a domain
+    listed on several days repeats within its shard)."""
+    answers = read_table(spark, base, "dns_answers")
+    rules = read_table(spark, base, "suffix_rules")
+    latest = dns.latest_lookups(answers)
+    feed = read_table(spark, base, "domain_feed")
+    rows = (feed.select(normalize_name("domain").alias("domain"), "ns", "ip", "country_dm")
+            .join(dns.domain_lookups(latest), "domain"))
+    profile = profile_rows(rows, latest, rules, "refresh").drop("bimi")
+    shard = F.pmod(F.xxhash64("domain"), F.lit(shards))
+    (profile.repartition(shards, shard).sortWithinPartitions("domain")
+     .write.mode("overwrite").parquet(out))
+    return out
+
+
+def enrich_shards_refresh(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """Write the refresh-profile shards of the resolved listings, then
+    enrich them all at once, one output per shard."""
+    work = work or job_dir(spark, "refresh-shards")
+    profiles = write_refresh_shards(spark, base, os.path.join(work, "profiles"))
+    answers = read_table(spark, base, "dns_answers")
+    return enrich_shards(spark, profiles, build_lookups(spark, base),
+                         run_date_after(answers, "resolved_at"), os.path.join(work, "enriched"))
+
+
+def lookup_domains(enriched: DataFrame, keys: DataFrame) -> DataFrame:
+    """The published record of each requested key (exact, case-sensitive),
+    with ``found`` false for keys that are not published.  ``keys`` holds a
+    ``domain`` column; the join is shuffled unless the planner finds the key
+    list small enough to broadcast."""
+    k = keys.select(F.col("domain").alias("key")).distinct()
+    e = enriched.withColumn("_found", F.lit(True))
+    out = k.join(e, k["key"] == e["domain"], "left")
+    return out.select("key", F.coalesce("_found", F.lit(False)).alias("found"),
+                      *[c for c in ENRICHED_COLUMNS])
+
+
+def domain_lookup_batch(spark: SparkSession, base: str) -> DataFrame:
+    """The published record of every listed raw domain, matched exactly as
+    the lookup service would (so 'Example.COM.' is not found), with a
+    ``found`` flag."""
+    keys = (read_table(spark, base, "domain_feed").select("domain")
+            .where(F.col("domain").isNotNull()).distinct())
+    return lookup_domains(enrich_domains(spark, base), keys)

@@ -126,17 +126,3 @@ def publish_serving_table(spark: SparkSession, base: str, url: str | None = None
         sinks.write_table(enriched, out)
         loaded = spark.read.parquet(out).count()
     return spark.createDataFrame([(table, loaded)], "table_name string, loaded_rows long")
-
-
-def lookup_domains(enriched: DataFrame, keys: DataFrame) -> DataFrame:
-    """The published record of each requested key (exact, case-sensitive),
-    with ``found`` false for keys that are not published.  ``keys`` holds a
-    ``domain`` column; the join is shuffled unless the planner finds the key
-    list small enough to broadcast."""
-    k = keys.select(F.col("domain").alias("key")).distinct()
-    e = enriched.withColumn("_found", F.lit(True))
-    out = k.join(e, k["key"] == e["domain"], "left")
-    return out.select("key", F.coalesce("_found", F.lit(False)).alias("found"),
-                      *[c for c in ENRICHED_COLUMNS])
-
-
