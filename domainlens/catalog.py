@@ -33,6 +33,7 @@ JOBS = {
     "dns_latest_answers": dns_reports.dns_latest_answers,
     "dns_failure_rates": dns_reports.dns_failure_rates,
     "dns_question_plan": dns_reports.dns_question_plan,
+    "feed_attach_profile": dns_reports.feed_attach_profile,
     "dns_a_records": dns_reports.dns_a_records,
     "dns_ns_records": dns_reports.dns_ns_records,
     "dns_cname_records": dns_reports.dns_cname_records,

@@ -59,13 +59,27 @@ def resolved_domains(answers: DataFrame) -> DataFrame:
             .select(F.col("qname").alias("domain")).distinct())
 
 
+# The lookups a profile reads, as (host prefix, record type); '' is the
+# domain itself.
+SLOTS = (("", "NS"), ("", "A"), ("", "CNAME"), ("", "MX"), ("", "TXT"),
+         ("www", "A"), ("www", "CNAME"), ("mail", "A"), ("mail", "MX"), ("mail", "TXT"),
+         ("_dmarc", "TXT"), ("_dmarc.mail", "TXT"), ("default._bimi", "TXT"))
+
+
+def slot_name(prefix: str, rtype: str) -> str:
+    """Column holding the latest lookup of ``<prefix>.<domain>`` for
+    ``rtype``."""
+    return "lk_" + (prefix.replace(".", "_") or "apex") + "_" + rtype
+
+
 def domain_lookups(latest: DataFrame) -> DataFrame:
-    """``(domain, lookups, refreshed_at)`` for every resolved domain.
+    """``(domain, refreshed_at, lk_...)`` for every resolved domain.
 
-    ``lookups`` is an array of ``struct(prefix, rtype, ok, records,
-    resolved_at)``, where ``prefix`` is '' for the domain itself or one of
-    :data:`OWNED_PREFIXES`.  ``refreshed_at`` is the newest ``resolved_at``
-    among them."""
+    Each ``lk_<host>_<type>`` column is ``struct(ok, records, resolved_at)``
+    for the latest lookup of that host and record type, NULL when none was
+    recorded (see :data:`SLOTS`).  ``refreshed_at`` is the newest
+    ``resolved_at`` among them.  Lookups are gathered per owning domain with
+    one shuffle; each group holds at most a few dozen small structs."""
     q = F.col("qname")
     owners = [F.struct(q.alias("owner"), F.lit("").alias("prefix"))]
     for p in OWNED_PREFIXES:
@@ -74,22 +88,31 @@ def domain_lookups(latest: DataFrame) -> DataFrame:
                                       F.lit(p).alias("prefix"))))
     fact = F.struct(F.col("o.prefix").alias("prefix"), "rtype",
                     (F.col("status") == "ok").alias("ok"), "records", "resolved_at")
-    return (latest.where(F.col("rtype").isin(*OWNED_RTYPES))
-            .select(F.explode(F.filter(F.array(*owners), lambda o: o.isNotNull())).alias("o"),
-                    "rtype", "status", "records", "resolved_at")
-            .select(F.col("o.owner").alias("domain"), fact.alias("f"))
-            .groupBy("domain")
-            .agg(F.collect_list("f").alias("lookups"),
-                 F.max("f.resolved_at").alias("refreshed_at"))
-            .where(F.exists("lookups", lambda x: (x["prefix"] == "") & (x["rtype"] == "NS"))))
+    grouped = (latest.where(F.col("rtype").isin(*OWNED_RTYPES))
+               .select(F.explode(F.filter(F.array(*owners), lambda o: o.isNotNull())).alias("o"),
+                       "rtype", "status", "records", "resolved_at")
+               .select(F.col("o.owner").alias("domain"), fact.alias("f"))
+               .groupBy("domain")
+               .agg(F.collect_list("f").alias("lookups"),
+                    F.max("f.resolved_at").alias("refreshed_at")))
+
+    def pick(prefix: str, rtype: str):
+        hit = F.filter("lookups", lambda x: (x["prefix"] == prefix) & (x["rtype"] == rtype))
+        got = first_item(hit)
+        return F.when(got.isNotNull(), F.struct(got["ok"].alias("ok"), got["records"].alias("records"),
+                                                got["resolved_at"].alias("resolved_at")))
+
+    return (grouped.select("domain", "refreshed_at",
+                           *[pick(p, t).alias(slot_name(p, t)) for p, t in SLOTS])
+            .where(F.col(slot_name("", "NS")).isNotNull()))
 
 
 # ---------------------------------------------------------------- accessors
 
-def lookup(prefix: str, rtype: str, col: str = "lookups") -> Column:
+def lookup(prefix: str, rtype: str) -> Column:
     """The latest lookup struct of ``<prefix>.<domain>`` for ``rtype``, or
     NULL when none was recorded."""
-    return first_item(F.filter(col, lambda x: (x["prefix"] == prefix) & (x["rtype"] == rtype)))
+    return F.col(slot_name(prefix, rtype))
 
 
 def is_ok(prefix: str, rtype: str) -> Column:

@@ -39,10 +39,10 @@ def join_mx_status(df: DataFrame, mx_status: DataFrame) -> DataFrame:
     m = mx_status.select(
         F.col("mx_domain").alias("_mxd"), "mbp", "type", "country", "mx_status_flag",
         "is_mailable", "is_disposable", "is_known_mbp")
-    out = df.join(m, df["mx_domain"] == m["_mxd"], "left").drop("_mxd")
-    for c in ("is_mailable", "is_disposable", "is_known_mbp"):
-        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(False)))
-    return out
+    out = df.join(m, df["mx_domain"] == m["_mxd"], "left")
+    flags = ("is_mailable", "is_disposable", "is_known_mbp")
+    return out.select(*[F.coalesce(F.col(c), F.lit(False)).alias(c) if c in flags else F.col(c)
+                        for c in out.columns if c != "_mxd"])
 
 
 def join_flag_lookup(df: DataFrame, lookup: DataFrame, flag: str) -> DataFrame:
@@ -58,6 +58,16 @@ def join_threat_lists(df: DataFrame, phishing: DataFrame, malware: DataFrame) ->
     return join_flag_lookup(join_flag_lookup(df, phishing, "is_phishing"), malware, "is_malware")
 
 
+def join_threat_flags(df: DataFrame, threats: DataFrame) -> DataFrame:
+    """Add ``is_phishing`` and ``is_malware`` from one ``(domain,
+    is_phishing, is_malware)`` lookup, false when absent."""
+    t = threats.select(F.col("domain").alias("_td"), "is_phishing", "is_malware")
+    out = df.join(t, df["domain"] == t["_td"], "left")
+    return out.select(*[F.coalesce(F.col(c), F.lit(False)).alias(c)
+                        if c in ("is_phishing", "is_malware") else F.col(c)
+                        for c in out.columns if c != "_td"])
+
+
 def join_webmail(df: DataFrame, webmail: DataFrame) -> DataFrame:
     """Add ``wm_country``, ``wm_group`` and ``is_webmail`` (false when
     unmatched or NULL)."""
@@ -131,9 +141,8 @@ def override_by_mx_suffix(df: DataFrame, mx_suffix: DataFrame) -> DataFrame:
         F.col("suffix").alias("_sfx"), *[F.col(c).alias("_o_" + c) for c in vals])
     out = df.join(s, df["mx_suffix"] == s["_sfx"], "left")
     matched = F.col("_sfx").isNotNull()
-    for c in vals:
-        out = out.withColumn(c, F.when(matched, F.col("_o_" + c)).otherwise(F.col(c)))
-    return out.drop("_sfx", *["_o_" + c for c in vals])
+    return out.select(*[F.when(matched, F.col("_o_" + c)).otherwise(F.col(c)).alias(c) if c in vals
+                        else F.col(c) for c in df.columns])
 
 
 def longest_tld_match(suffixes: DataFrame, tld_lookup: DataFrame, col: str = "suffix") -> DataFrame:

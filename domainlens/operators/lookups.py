@@ -28,6 +28,22 @@ def threat_lookup(threat_hosts: DataFrame, rules: DataFrame, list_name: str,
             .select("domain", F.lit(True).alias(flag_col)))
 
 
+def threat_flags(threat_hosts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Both threat lookups in one pass: ``(domain, is_phishing,
+    is_malware)`` for every domain on either list, by the self-listed
+    registered-domain rule of :func:`threat_lookup`."""
+    entries = threat_hosts.select("list_name", "full_domain",
+                                  host_of_entry("full_domain").alias("host"))
+    parts = split_hosts(entries, "host", rules).where(F.col("registered_domain") != "")
+    candidates = (entries.join(parts, "host")
+                  .select("list_name", F.col("registered_domain").alias("domain")))
+    listed = entries.select("list_name", F.col("full_domain").alias("domain"))
+    return (candidates.join(listed, ["list_name", "domain"], "left_semi")
+            .groupBy("domain")
+            .agg(F.bool_or(F.col("list_name") == "phishing").alias("is_phishing"),
+                 F.bool_or(F.col("list_name") == "malware").alias("is_malware")))
+
+
 def earliest_create_dates(creation_dates: DataFrame) -> DataFrame:
     """One row per distinct domain with its earliest non-NULL
     ``create_date`` (NULL when all are NULL); domains compared exactly."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from domainlens.functions.names import last_label, normalize_name
 from domainlens.operators import dns, flags, joins
 from domainlens.operators.dedup import one_row_per_key
-from domainlens.operators.lookups import earliest_create_dates, threat_lookup
+from domainlens.operators.lookups import earliest_create_dates, threat_flags
 from domainlens.operators.suffix import add_public_suffixes, split_hosts
 from domainlens.session import read_table, run_date_after
 
@@ -128,14 +128,14 @@ def mx_provider(spark: SparkSession, base: str) -> DataFrame:
     """Provider domain and full public suffix of the first exchanger."""
     _, _, dl = _bundle(spark, base)
     rules = read_table(spark, base, "suffix_rules")
-    return _with_mx_parts(dl.select("domain", "lookups"), rules).select(
+    return _with_mx_parts(dl, rules).select(
         "domain", "mx_domain", "mx_suffix")
 
 
 def dns_ptr_records(spark: SparkSession, base: str) -> DataFrame:
     """Reverse name of the first address."""
     _, latest, dl = _bundle(spark, base)
-    return _with_ptr(dl.select("domain", "lookups"), latest).select("domain", "ptr")
+    return _with_ptr(dl, latest).select("domain", "ptr")
 
 
 def dns_spf_records(spark: SparkSession, base: str) -> DataFrame:
@@ -171,7 +171,7 @@ def mail_profile(spark: SparkSession, base: str) -> DataFrame:
     """The seven columns of ``mail.<domain>``."""
     _, latest, dl = _bundle(spark, base)
     rules = read_table(spark, base, "suffix_rules")
-    df = dl.select("domain", "lookups", dns.address_list("mail").alias("mail_a"),
+    df = dl.select("*", dns.address_list("mail").alias("mail_a"),
                    dns.mx_list("mail").alias("mail_mx"),
                    dns.policy_record("mail", "mail", "spf").alias("mail_spf"),
                    dns.policy_record("_dmarc.mail", "mail", "dmarc").alias("mail_dmarc"))
@@ -196,7 +196,7 @@ def mailable_flag(spark: SparkSession, base: str, strict: bool = False) -> DataF
     """Whether the domain can receive mail (exchanger or reverse name)."""
     _, latest, dl = _bundle(spark, base)
     rules = read_table(spark, base, "suffix_rules")
-    df = _with_mx_parts(dl.select("domain", "lookups"), rules, ("", "mail"))
+    df = _with_mx_parts(dl, rules, ("", "mail"))
     df = _with_ptr(df, latest)
     return df.select("domain", flags.mailable(strict).alias("is_mailable"))
 
@@ -204,7 +204,7 @@ def mailable_flag(spark: SparkSession, base: str, strict: bool = False) -> DataF
 def _parked_status(dl: DataFrame, rules: DataFrame, mx_status: DataFrame) -> DataFrame:
     """``(domain, lookups, status_parked)``: whether some provider row of the
     first exchanger's registered domain has status 'Parked Domain'."""
-    df = _with_mx_parts(dl.select("domain", "lookups"), rules)
+    df = _with_mx_parts(dl, rules)
     parked = (mx_status.groupBy("mx_domain")
               .agg(F.bool_or(F.coalesce(F.col("mx_status_flag") == "Parked Domain",
                                         F.lit(False))).alias("status_parked")))
@@ -260,9 +260,7 @@ def threat_list_join(spark: SparkSession, base: str) -> DataFrame:
     answers = read_table(spark, base, "dns_answers")
     rules = read_table(spark, base, "suffix_rules")
     threats = read_table(spark, base, "threat_hosts")
-    return joins.join_threat_lists(dns.resolved_domains(answers),
-                                   threat_lookup(threats, rules, "phishing", "is_phishing"),
-                                   threat_lookup(threats, rules, "malware", "is_malware"))
+    return joins.join_threat_flags(dns.resolved_domains(answers), threat_flags(threats, rules))
 
 
 def webmail_join(spark: SparkSession, base: str) -> DataFrame:
@@ -322,7 +320,7 @@ def mx_status_join(spark: SparkSession, base: str) -> DataFrame:
     """Provider attributes through the first exchanger's registered domain."""
     _, _, dl = _bundle(spark, base)
     rules = read_table(spark, base, "suffix_rules")
-    df = _with_mx_parts(dl.select("domain", "lookups"), rules).select("domain", "mx_domain")
+    df = _with_mx_parts(dl, rules).select("domain", "mx_domain")
     df = joins.join_mx_status(df, read_table(spark, base, "mx_status"))
     return df.select("domain", "mx_domain", "mbp", "type", "country", "mx_status_flag",
                      "is_mailable", "is_disposable", "is_known_mbp")
@@ -332,7 +330,7 @@ def _provider_status(dl: DataFrame, rules: DataFrame, mx_status: DataFrame) -> D
     """One provider row per domain (smallest by status, name, type, country,
     NULLs last) with the mx-suffix override applied."""
     vals = ["mx_status_flag", "mbp", "type", "country"]
-    df = _with_mx_parts(dl.select("domain", "lookups"), rules).select(
+    df = _with_mx_parts(dl, rules).select(
         "domain", "mx_domain", "mx_suffix")
     one = (mx_status.groupBy("mx_domain")
            .agg(F.min_by(F.struct(*vals), joins.nulls_last_key(*vals)).alias("v"))
@@ -356,3 +354,14 @@ def tld_longest_match(spark: SparkSession, base: str) -> DataFrame:
     parts = split_hosts(names, "name", read_table(spark, base, "suffix_rules"))
     sfx = parts.where(F.col("suffix") != "").select("suffix")
     return joins.longest_tld_match(sfx, read_table(spark, base, "tld_lookup"))
+
+
+def feed_attach_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Each feed row with the address result of its normalized name: the
+    answers of resolved names, NULL for unresolved or unusable names."""
+    _, _, dl = _bundle(spark, base)
+    feed = read_table(spark, base, "domain_feed").select(
+        "feed_date", "domain", "ip", normalize_name("domain").alias("name"))
+    found = dl.select(F.col("domain").alias("name"), dns.address_list("").alias("a"),
+                      dns.ip_int().alias("ip_int"))
+    return feed.join(found, "name", "left").select("feed_date", "domain", "ip", "name", "a", "ip_int")

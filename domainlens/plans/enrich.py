@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from domainlens.functions.names import last_label, normalize_name
 from domainlens.operators import dns, flags, joins
 from domainlens.operators.dedup import one_row_per_key
+from domainlens.operators.lookups import threat_flags
 from domainlens.plans.lookups import build_lookups
 from domainlens.plans.profile import clean_profile, profile_rows
 from domainlens.session import job_dir, read_table, run_date_after
@@ -42,6 +43,7 @@ ABSENT_LOOKUP = {
                   "is_known_mbp": False},
     "phishing_domains": {"is_phishing": False},
     "malware_domains": {"is_malware": False},
+    "threat_flags": {"is_phishing": False, "is_malware": False},
     "webmail": {"wm_country": "string", "wm_group": "string", "is_webmail": False},
     "top_1m": {"top_domain_rank": "int"},
     "asn_ip4": {"isp": "string", "isp_country": "string"},
@@ -77,20 +79,23 @@ def enrich(profile: DataFrame, lookups: dict[str, DataFrame], as_of: _dt.date |
         ("asn_ip4", lambda d, t: joins.join_asn_range(d, t)),
         ("create_date", lambda d, t: joins.join_create_date(d, t)),
     ]
+    if lookups.get("threat_flags") is not None:
+        # Both lists prepared as one lookup: a single join adds both flags.
+        steps = [st for st in steps if st[0] not in ("phishing_domains", "malware_domains")]
+        steps.insert(2, ("threat_flags", lambda d, t: joins.join_threat_flags(d, t)))
     df = profile
     for name, step in steps:
         table = lookups.get(name)
         df = step(df, table) if table is not None else df.select("*", *_absent(name))
-    df = df.withColumn("is_spf_block", flags.spf_block())
     park = flags.parked_refresh() if parking == "refresh" else flags.parked_clean()
-    df = df.withColumn("is_parked", park)
-    df = df.withColumn("is_new_domain", flags.new_domain(as_of))
+    df = df.select("*", flags.spf_block().alias("is_spf_block"), park.alias("is_parked"),
+                   flags.new_domain(as_of).alias("is_new_domain"))
     if lookups.get("mx_suffix") is not None:
         df = joins.override_by_mx_suffix(df, lookups["mx_suffix"])
     df = df.withColumn("is_mailable", flags.mailable(strict_mailable))
-    df = df.withColumn("decision_flag", flags.decision())
     extra = [k for k in keys if k not in ENRICHED_COLUMNS]
-    df = df.select(*extra, *ENRICHED_COLUMNS)
+    df = df.select(*extra, *[flags.decision().alias(c) if c == "decision_flag" else F.col(c)
+                             for c in ENRICHED_COLUMNS])
     order = ([F.col("refresh_date").desc_nulls_last(), F.col("create_date").asc_nulls_last()]
              + [F.col(c).asc_nulls_last() for c in ENRICHED_COLUMNS
                 if c not in ("domain", "refresh_date", "create_date")])
@@ -104,7 +109,9 @@ def enrich_domains(spark: SparkSession, base: str, as_of: _dt.date | str | None
     answers = read_table(spark, base, "dns_answers")
     rules = read_table(spark, base, "suffix_rules")
     as_of = as_of or run_date_after(answers, "resolved_at")
-    return enrich(clean_profile(answers, rules), build_lookups(spark, base), as_of)
+    lookups = build_lookups(spark, base)
+    lookups["threat_flags"] = threat_flags(read_table(spark, base, "threat_hosts"), rules)
+    return enrich(clean_profile(answers, rules), lookups, as_of)
 
 
 def enrich_shards(spark: SparkSession, profiles: str, lookups: dict[str, DataFrame],

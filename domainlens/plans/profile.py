@@ -33,7 +33,7 @@ VARIANTS = ("clean", "daily", "refresh")
 
 
 def _columns(variant: str) -> dict:
-    """Text columns computed from the ``lookups`` bundle of a row."""
+    """Text columns computed from the lookup columns of a row."""
     no_spf = "No SPF" if variant == "refresh" else "None"
     no_dmarc = "No DMARC" if variant == "refresh" else "None"
     return {
@@ -60,9 +60,9 @@ def _columns(variant: str) -> dict:
 def profile_rows(rows: DataFrame, latest: DataFrame, rules: DataFrame,
                  variant: str = "clean") -> DataFrame:
     """Profile columns for ``rows``, which carry ``domain`` (a lookup name),
-    ``lookups`` and ``refreshed_at`` (both NULL for a name without recorded
-    answers, which then reads as failed lookups), plus any feed columns the
-    variant keeps."""
+    the lookup columns of :func:`domainlens.operators.dns.domain_lookups` and
+    ``refreshed_at`` (all NULL for a name without recorded answers, which
+    then reads as failed lookups), plus any feed columns the variant keeps."""
     if variant not in VARIANTS:
         raise ValueError(f"unknown variant {variant!r}")
     wide = rows.select("*", *[c.alias(n) for n, c in _columns(variant).items()])
@@ -81,24 +81,19 @@ def profile_rows(rows: DataFrame, latest: DataFrame, rules: DataFrame,
         "mail_ptr_found": F.when(F.col("mail_a") != "None", F.col("mail_a")),
     })
     out = out.join(hosts, "domain", "left")
-    out = (out
-           .withColumn("ptr", F.when(F.col("first_a").isNull(), F.lit("None"))
-                       .otherwise(F.col("ptr_found")))
-           .withColumn("www_ptr", F.when(F.col("www") == "None", F.lit("None"))
-                       .otherwise(F.col("www_ptr_found")))
-           .withColumn("mail_ptr", F.when(F.col("mail_a") == "None", F.lit("None"))
-                       .otherwise(F.col("mail_ptr_found")))
-           .withColumn("refresh_date", F.col("refreshed_at").cast("timestamp_ntz")))
-    if variant == "clean":
-        out = out.withColumn("ns", F.coalesce("ns_resolved", F.lit("No Result")))
-        out = out.withColumn("suffix", last_label("psl_suffix"))
-        return out.select(*CLEAN_COLUMNS)
-    if variant == "daily":
-        out = out.withColumn("ns1", F.coalesce("ns_resolved", F.lit("error")))
-        out = out.withColumn("suffix", F.col("psl_suffix"))
-        return out.select(*DAILY_COLUMNS)
-    out = out.withColumn("suffix", last_label("psl_suffix"))
-    return out.select(*REFRESH_COLUMNS)
+    derived = {
+        "ptr": F.when(F.col("first_a").isNull(), F.lit("None")).otherwise(F.col("ptr_found")),
+        "www_ptr": F.when(F.col("www") == "None", F.lit("None")).otherwise(F.col("www_ptr_found")),
+        "mail_ptr": F.when(F.col("mail_a") == "None", F.lit("None")).otherwise(F.col("mail_ptr_found")),
+        "refresh_date": F.col("refreshed_at").cast("timestamp_ntz"),
+        "ns": F.coalesce("ns_resolved", F.lit("No Result")),
+        "ns1": F.coalesce("ns_resolved", F.lit("error")),
+        "suffix": F.col("psl_suffix") if variant == "daily" else last_label("psl_suffix"),
+    }
+    if variant != "clean":
+        derived.pop("ns")      # the feed's own name servers are kept
+    columns = {"clean": CLEAN_COLUMNS, "daily": DAILY_COLUMNS, "refresh": REFRESH_COLUMNS}[variant]
+    return out.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in columns])
 
 
 def clean_profile(answers: DataFrame, rules: DataFrame) -> DataFrame:

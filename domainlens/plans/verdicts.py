@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domainlens.operators import flags
-from domainlens.operators.lookups import threat_lookup
+from domainlens.operators.lookups import threat_flags
 from domainlens.plans.enrich import enrich
 from domainlens.plans.profile import clean_profile
 from domainlens.session import read_table, run_date_after
@@ -24,8 +24,7 @@ def verdict_rows(spark: SparkSession, base: str) -> DataFrame:
     lookups = {
         "mx_status": read_table(spark, base, "mx_status"),
         "mx_suffix": read_table(spark, base, "mx_suffix"),
-        "phishing_domains": threat_lookup(threats, rules, "phishing", "is_phishing"),
-        "malware_domains": threat_lookup(threats, rules, "malware", "is_malware"),
+        "threat_flags": threat_flags(threats, rules),
     }
     return enrich(clean_profile(answers, rules), lookups, run_date_after(answers, "resolved_at"))
 

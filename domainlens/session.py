@@ -76,9 +76,26 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+_READS: dict = {}
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` stored under the folder ``base``."""
-    return spark.read.parquet(os.path.join(base, f"{name}.parquet"))
+    """Read the Parquet table ``name`` stored under the folder ``base``.
+
+    Within a session, a local table whose files are unchanged (same
+    modification time and size) reuses its first read, which skips
+    re-listing files and re-reading footers when a job reads a table
+    several times."""
+    path = os.path.join(base, f"{name}.parquet")
+    try:
+        st = os.stat(path)
+        key = (id(spark), path, st.st_mtime_ns, st.st_size)
+    except OSError:
+        return spark.read.parquet(path)
+    df = _READS.get(key)
+    if df is None or df.sparkSession is not spark:
+        df = _READS[key] = spark.read.parquet(path)
+    return df
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
