@@ -17,9 +17,11 @@ def strip_outer_quotes(c) -> Column:
 
 
 def join_or(arr, text: str) -> Column:
-    """``', '``-join of an array, or the placeholder ``text`` when the array
-    is NULL (a failed or absent lookup)."""
-    return F.coalesce(F.array_join(_col(arr), ", "), F.lit(text))
+    """``', '``-joined non-NULL elements, or the placeholder ``text`` when
+    the array is NULL (a failed or absent lookup) or holds no usable
+    element."""
+    a = _col(arr)
+    return F.when(F.exists(a, lambda x: x.isNotNull()), F.array_join(a, ", ")).otherwise(F.lit(text))
 
 
 def first_item(arr) -> Column:

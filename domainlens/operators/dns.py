@@ -35,13 +35,15 @@ OWNED_RTYPES = ("NS", "A", "CNAME", "MX", "TXT")
 def latest_lookups(answers: DataFrame) -> DataFrame:
     """One row per ``(qname, rtype)``: ``resolved_at`` of its latest lookup,
     ``status`` ('ok' when any of that lookup's rows is ok, else 'error') and
-    ``records``, the rdata of its ok rows ordered by pos then rdata (NULL for
-    'error').  Names and rdata are kept exactly as recorded."""
+    ``records``, the rdata of its ok rows ordered by pos then rdata, unknown
+    (NULL) values last (NULL for 'error').  Names and rdata are kept exactly
+    as recorded."""
     instances = (answers
                  .groupBy("qname", "rtype", "resolved_at")
                  .agg(F.bool_or(F.col("status") == "ok").alias("ok"),
-                      F.collect_set(F.when(F.col("status") == "ok",
-                                           F.struct("pos", "rdata"))).alias("recs")))
+                      F.collect_set(F.when(F.col("status") == "ok", F.struct(
+                          F.col("pos").isNull().alias("pos_null"), "pos",
+                          F.col("rdata").isNull().alias("rdata_null"), "rdata"))).alias("recs")))
     latest = (instances.groupBy("qname", "rtype")
               .agg(F.max_by(F.struct("resolved_at", "ok", "recs"), "resolved_at").alias("l")))
     return latest.select(
@@ -160,7 +162,7 @@ def mx_list(prefix: str = "") -> Column:
     pieces = F.transform(recs, lambda r: strip_trailing_dots(
         F.regexp_replace(r, r"^(\S*) ", "$1: ")))
     text = F.lower(F.rtrim(F.array_join(pieces, ", "), F.lit(", ")))
-    return F.when(recs.isNotNull(), text).otherwise(F.lit("None"))
+    return F.when(F.exists(recs, lambda x: x.isNotNull()), text).otherwise(F.lit("None"))
 
 
 def mx_host(prefix: str = "") -> Column:

@@ -41,11 +41,11 @@ def _with_mx_parts(df: DataFrame, rules: DataFrame, prefixes=("",)) -> DataFrame
 
 
 def _with_ptr(df: DataFrame, latest: DataFrame) -> DataFrame:
-    """Add the clean ``ptr`` column: 'None' without an address, NULL when the
-    reverse lookup failed or is absent."""
+    """Add the clean ``ptr`` column: 'None' when the address lookup failed
+    or is absent, NULL when the reverse lookup failed or is absent."""
     out = dns.add_reverse_names(df.withColumn("_first_a", dns.first_address("")), latest,
                                 {"_ptr": F.col("_first_a")})
-    return out.withColumn("ptr", F.when(F.col("_first_a").isNull(), F.lit("None"))
+    return out.withColumn("ptr", F.when(~dns.is_ok("", "A"), F.lit("None"))
                           .otherwise(F.col("_ptr"))).drop("_first_a", "_ptr")
 
 

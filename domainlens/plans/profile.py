@@ -82,7 +82,7 @@ def profile_rows(rows: DataFrame, latest: DataFrame, rules: DataFrame,
     })
     out = out.join(hosts, "domain", "left")
     derived = {
-        "ptr": F.when(F.col("first_a").isNull(), F.lit("None")).otherwise(F.col("ptr_found")),
+        "ptr": F.when(~dns.is_ok("", "A"), F.lit("None")).otherwise(F.col("ptr_found")),
         "www_ptr": F.when(F.col("www") == "None", F.lit("None")).otherwise(F.col("www_ptr_found")),
         "mail_ptr": F.when(F.col("mail_a") == "None", F.lit("None")).otherwise(F.col("mail_ptr_found")),
         "refresh_date": F.col("refreshed_at").cast("timestamp_ntz"),

@@ -6,7 +6,7 @@ recs AS (
   FROM dns_answers a JOIN mxt m ON a.qname = m.qname AND a.rtype = m.rtype AND a.resolved_at = m.t
   WHERE a.status = 'ok'),
 agg AS (
-  SELECT qname, rtype, list(rdata ORDER BY pos, rdata) AS records FROM recs GROUP BY qname, rtype),
+  SELECT qname, rtype, list(rdata ORDER BY pos NULLS LAST, rdata NULLS LAST) AS records FROM recs GROUP BY qname, rtype),
 latest AS (
   SELECT m.qname, m.rtype, m.t AS resolved_at,
          CASE WHEN agg.records IS NOT NULL THEN 'ok' ELSE 'error' END AS status, agg.records

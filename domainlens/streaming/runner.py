@@ -21,9 +21,10 @@ from pyspark.sql.streaming import StreamingQuery
 def stream_table(spark: SparkSession, folder: str, name: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``folder`` as they arrive (only those
-    named ``<name>.parquet`` when ``name`` is given), with the schema of
-    the files already there."""
-    glob = f"{name}.parquet" if name else "*.parquet"
+    whose name starts with ``name`` when given, e.g. ``domain_feed.parquet``
+    or ``domain_feed-20261201.parquet``), with the schema of the files
+    already there."""
+    glob = f"{name}*.parquet" if name else "*.parquet"
     schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
     if max_files_per_trigger:

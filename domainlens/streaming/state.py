@@ -42,14 +42,16 @@ def merge_latest(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Dat
             t, ok, recs, changed = newest, False, set(), True
         same = pdf[us == t]
         good = same[same["status"] == "ok"]
-        new = {(int(p), r) for p, r in zip(good["pos"], good["rdata"])}
+        new = {(None if pd.isna(p) else int(p), None if pd.isna(r) else r)
+               for p, r in zip(good["pos"], good["rdata"])}
         if (len(good) and not ok) or (new - recs):
             changed = True
         ok = ok or len(good) > 0
         recs |= new
     if not changed or t is None:
         return
-    ordered = sorted(recs)
+    # Answer order, unknown positions and texts last.
+    ordered = sorted(recs, key=lambda x: (x[0] is None, x[0] or 0, x[1] is None, x[1] or ""))
     state.update((t, ok, json.dumps(ordered)))
     yield pd.DataFrame({
         "qname": [key[0]], "rtype": [key[1]],
