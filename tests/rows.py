@@ -5,22 +5,23 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
+import pandas as pd
+
 
 def norm(v):
-    if v is None:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return None
         return int(v) if v.is_integer() and abs(v) < 2**53 else round(v, 9)
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        try:
-            return norm(v.item())
-        except (ValueError, AttributeError):
-            pass
-    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, str)):
-        seq = v.tolist() if hasattr(v, "tolist") else v
-        return tuple(norm(x) for x in seq)
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(norm(x) for x in v)
+    if isinstance(v, np.generic):
+        return norm(v.item())
+    if isinstance(v, pd.Timestamp):
+        return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, dt.date):
