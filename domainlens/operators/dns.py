@@ -32,18 +32,19 @@ OWNED_PREFIXES = ("www", "mail", "_dmarc", "_dmarc.mail", "default._bimi")
 OWNED_RTYPES = ("NS", "A", "CNAME", "MX", "TXT")
 
 
-def latest_lookups(answers: DataFrame) -> DataFrame:
-    """One row per ``(qname, rtype)``: ``resolved_at`` of its latest lookup,
-    ``status`` ('ok' when any of that lookup's rows is ok, else 'error') and
-    ``records``, the rdata of its ok rows ordered by pos then rdata, unknown
-    (NULL) values last (NULL for 'error').  Names and rdata are kept exactly
-    as recorded."""
-    instances = (answers
-                 .groupBy("qname", "rtype", "resolved_at")
-                 .agg(F.bool_or(F.col("status") == "ok").alias("ok"),
-                      F.collect_set(F.when(F.col("status") == "ok", F.struct(
-                          F.col("pos").isNull().alias("pos_null"), "pos",
-                          F.col("rdata").isNull().alias("rdata_null"), "rdata"))).alias("recs")))
+def lookup_instances(answers: DataFrame) -> DataFrame:
+    """One row per recorded lookup ``(qname, rtype, resolved_at)``: whether
+    any of its rows is ok, and the set of its ok ``(pos, rdata)`` records
+    (identical rows once).  A hash aggregation with map-side combining."""
+    rec = F.struct(F.col("pos").isNull().alias("pos_null"), "pos",
+                   F.col("rdata").isNull().alias("rdata_null"), "rdata")
+    return (answers.groupBy("qname", "rtype", "resolved_at")
+            .agg(F.bool_or(F.col("status") == "ok").alias("ok"),
+                 F.collect_set(F.when(F.col("status") == "ok", rec)).alias("recs")))
+
+
+def latest_of_instances(instances: DataFrame) -> DataFrame:
+    """Reduce lookup instances to the newest one per ``(qname, rtype)``."""
     latest = (instances.groupBy("qname", "rtype")
               .agg(F.max_by(F.struct("resolved_at", "ok", "recs"), "resolved_at").alias("l")))
     return latest.select(
@@ -54,6 +55,15 @@ def latest_lookups(answers: DataFrame) -> DataFrame:
         .alias("records"))
 
 
+def latest_lookups(answers: DataFrame) -> DataFrame:
+    """One row per ``(qname, rtype)``: ``resolved_at`` of its latest lookup,
+    ``status`` ('ok' when any of that lookup's rows is ok, else 'error') and
+    ``records``, the rdata of its ok rows ordered by pos then rdata, unknown
+    (NULL) values last (NULL for 'error').  Names and rdata are kept exactly
+    as recorded."""
+    return latest_of_instances(lookup_instances(answers))
+
+
 def resolved_domains(answers: DataFrame) -> DataFrame:
     """Distinct ``qname`` of NS rows, as ``domain``: the names whose
     resolution was attempted."""

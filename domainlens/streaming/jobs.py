@@ -17,14 +17,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from domainlens.functions.names import normalize_name, usable_name
+from domainlens.operators import dns
 from domainlens.operators.lookups import threat_lookup
 from domainlens.operators.web import parked_class
 from domainlens.session import job_dir, read_table
 from domainlens.streaming import runner
-from domainlens.streaming.state import LATEST_STATE_SCHEMA, LATEST_OUTPUT_SCHEMA, merge_latest
 
 
 def _work(spark: SparkSession, work: str | None, name: str) -> str:
@@ -115,16 +114,14 @@ def crawl_stream_parked_counts(spark: SparkSession, base: str, work: str | None
 
 
 def dns_stream_latest_state(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
-    """Current answer set per name and record type, upserted as answers
-    stream in.  State per key is the newest lookup only, so a stale answer
-    arriving last never replaces a newer one."""
+    """Current answer set per name and record type, kept up to date as
+    answers stream in.  The stream upserts one aggregate per recorded lookup
+    (name, type, time); the current table takes the newest lookup of each
+    name and type, so a stale answer arriving last never replaces a newer
+    one, and rows of one lookup split across files are merged."""
     work = _work(spark, work, "dns-latest-state")
     answers = runner.stream_table(spark, base, "dns_answers")
-    updates = (answers.select("qname", "rtype", "pos", "rdata", "status", "resolved_at")
-               .groupBy("qname", "rtype")
-               .applyInPandasWithState(merge_latest, LATEST_OUTPUT_SCHEMA, LATEST_STATE_SCHEMA,
-                                       "update", GroupStateTimeout.NoTimeout))
-    runner.run(updates, work, "latest_state")
-    k = ["qname", "rtype"]
-    return runner.current_rows(spark, work, "latest_state", k,
-                               k + ["resolved_at", "status", "records"])
+    runner.run(dns.lookup_instances(answers), work, "lookup_instances")
+    k = ["qname", "rtype", "resolved_at"]
+    instances = runner.current_rows(spark, work, "lookup_instances", k, k + ["ok", "recs"])
+    return dns.latest_of_instances(instances)
