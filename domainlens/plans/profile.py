@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from domainlens.functions.names import last_label, normalize_name
 from domainlens.operators import dns
 from domainlens.operators.suffix import add_public_suffixes
+from domainlens.session import materialize
 
 CLEAN_COLUMNS = [
     "domain", "ns", "suffix", "a", "ip_int", "ptr", "cname", "mx", "mx_domain",
@@ -65,7 +66,9 @@ def profile_rows(rows: DataFrame, latest: DataFrame, rules: DataFrame,
     then reads as failed lookups), plus any feed columns the variant keeps."""
     if variant not in VARIANTS:
         raise ValueError(f"unknown variant {variant!r}")
-    wide = rows.select("*", *[c.alias(n) for n, c in _columns(variant).items()])
+    # The wide rows feed three branches (the rows themselves, their hosts'
+    # suffixes and their reverse-name keys): materialize them once.
+    wide = materialize(rows.select("*", *[c.alias(n) for n, c in _columns(variant).items()]))
     # Public suffixes of the domain and of both first exchangers, on a narrow
     # frame with one row per domain.
     hosts = add_public_suffixes(
@@ -98,7 +101,7 @@ def profile_rows(rows: DataFrame, latest: DataFrame, rules: DataFrame,
 
 def clean_profile(answers: DataFrame, rules: DataFrame) -> DataFrame:
     """23-column clean profile, one row per resolved domain."""
-    latest = dns.latest_lookups(answers)
+    latest = materialize(dns.latest_lookups(answers))
     return profile_rows(dns.domain_lookups(latest), latest, rules, "clean")
 
 
@@ -106,7 +109,7 @@ def refresh_profile(answers: DataFrame, rules: DataFrame, listing: DataFrame) ->
     """26-column refresh profile, one row per resolved domain; ``listing``
     supplies the feed's ``ns``, ``ip`` and ``country_dm`` per lookup name
     (one row per ``name``)."""
-    latest = dns.latest_lookups(answers)
+    latest = materialize(dns.latest_lookups(answers))
     feed_cols = listing.select(F.col("name").alias("domain"), "ns", "ip", "country_dm")
     rows = dns.domain_lookups(latest).join(feed_cols, "domain", "left")
     return profile_rows(rows, latest, rules, "refresh")
@@ -116,7 +119,7 @@ def daily_profile(answers: DataFrame, rules: DataFrame, day_rows: DataFrame) ->
     """26-column daily profile, one row per feed row in ``day_rows``; rows
     are joined on their normalized name, and a NULL or empty name gets NULL
     DNS columns."""
-    latest = dns.latest_lookups(answers)
+    latest = materialize(dns.latest_lookups(answers))
     rows = (day_rows.select(normalize_name("domain").alias("domain"), "ns", "ip", "country_dm")
             .join(dns.domain_lookups(latest), "domain", "left"))
     out = profile_rows(rows, latest, rules, "daily")

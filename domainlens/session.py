@@ -108,6 +108,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and return a frame
+    reading it back: for an intermediate result that several branches of a
+    plan read, so it is computed once, and so a lost executor recomputes
+    from the checkpoint rather than from the raw inputs."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_date_after(df: DataFrame, column: str):
     """The calendar day after the newest value of ``column``: the default run
     date of a batch that processes a landed snapshot."""
