@@ -246,3 +246,16 @@ def add_reverse_names(df: DataFrame, latest: DataFrame,
     for name in keys:
         out = out.withColumnRenamed("_rev_" + name, name)
     return out
+
+
+def resolve_questions(questions: DataFrame, answers: DataFrame) -> DataFrame:
+    """Attach the latest recorded answer to every ``(qname, rtype)``
+    question: ``status``, ``records`` and ``resolved_at``.  A question
+    without any recorded row counts as a failed lookup ('error'), so one
+    missing answer never fails the job.  Questions are deduplicated first,
+    so a PTR question shared by many domains is asked once."""
+    q = questions.select("qname", "rtype").distinct()
+    found = latest_lookups(answers)
+    return (q.join(found, ["qname", "rtype"], "left")
+            .select("qname", "rtype", "resolved_at",
+                    F.coalesce("status", F.lit("error")).alias("status"), "records"))

@@ -30,7 +30,7 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
 def parse_feed_lines(lines: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
     """Parse a ``value`` column of feed lines.  In PERMISSIVE mode, rows with
     a wrong field count are flagged in ``_bad``; FAILFAST raises on them."""
-    schema = FEED_TEXT_SCHEMA.add(StructField("_bad", StringType()))
+    schema = StructType(FEED_TEXT_SCHEMA.fields + [StructField("_bad", StringType())])
     opts = dict(CSV_OPTIONS, mode=mode, columnNameOfCorruptRecord="_bad")
     return lines.select(F.from_csv("value", schema.simpleString(), opts).alias("r")).select("r.*")
 
@@ -44,7 +44,9 @@ def read_feed_tolerant(spark: SparkSession, path: str) -> DataFrame:
     return parsed.where(F.col("_bad").isNull()).select(*HANDOFF_COLUMNS)
 
 
-def _zip_lines(member: str | None):
+def zip_lines(member: str | None):
+    """mapInPandas function streaming the lines of the CSV member of each
+    archive path in its input (the first `.csv` member by default)."""
     def read(batches):
         for pdf in batches:
             for path in pdf["path"]:
@@ -73,6 +75,6 @@ def read_zipped_csv(spark: SparkSession, paths: list[str], member: str | None =
     batches; archives are spread over tasks, one path per partition."""
     files = spark.createDataFrame([(p,) for p in paths], "path string")
     files = files.repartition(max(1, len(paths)))
-    lines = files.mapInPandas(_zip_lines(member), "value string").where(F.col("value") != "")
+    lines = files.mapInPandas(zip_lines(member), "value string").where(F.col("value") != "")
     parsed = parse_feed_lines(lines, mode="FAILFAST")
     return parsed.select(*[FEED_FIELDS[i] for i in positions])
