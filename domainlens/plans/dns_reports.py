@@ -87,12 +87,13 @@ def dns_question_plan(spark: SparkSession, base: str) -> DataFrame:
     follow = F.array(
         F.when((p == "") & (t == "A"),
                F.struct(F.element_at(recs, 1).alias("qname"), F.lit("PTR").alias("rtype"))),
-        F.when((p != "") & (t == "A"),
+        F.when((p != "") & (t == "A") & F.exists(recs, lambda x: x.isNotNull()),
                F.struct(F.array_join(recs, ", ").alias("qname"), F.lit("PTR").alias("rtype"))),
         F.when(t == "MX", F.struct(F.col("qname"), F.lit("TXT").alias("rtype"))),
         F.when(t == "MX", F.struct(F.concat(F.lit("_dmarc."), F.col("qname")).alias("qname"),
                                    F.lit("TXT").alias("rtype"))))
-    r2 = (hit.select(F.explode(F.filter(follow, lambda x: x.isNotNull())).alias("q"))
+    # A follow-up question needs a name: an address record without text asks nothing.
+    r2 = (hit.select(F.explode(F.filter(follow, lambda x: x["qname"].isNotNull())).alias("q"))
           .select(F.lit(2).alias("round"), "q.qname", "q.rtype"))
     return (r1.select(F.lit(1).alias("round"), "qname", "rtype")
             .unionByName(r2).distinct())
