@@ -16,12 +16,17 @@ def strip_outer_quotes(c) -> Column:
     return F.regexp_replace(_col(c), r'^"+|"+\z', "")
 
 
-def join_or(arr, text: str) -> Column:
-    """``', '``-joined non-NULL elements, or the placeholder ``text`` when
-    the array is NULL (a failed or absent lookup) or holds no usable
-    element."""
+def join_present(arr) -> Column:
+    """``', '``-joined non-NULL elements; NULL when the array is NULL or
+    holds no usable element."""
     a = _col(arr)
-    return F.when(F.exists(a, lambda x: x.isNotNull()), F.array_join(a, ", ")).otherwise(F.lit(text))
+    return F.when(F.exists(a, lambda x: x.isNotNull()), F.array_join(a, ", "))
+
+
+def join_or(arr, text: str) -> Column:
+    """:func:`join_present`, or the placeholder ``text`` when it is NULL (a
+    failed or absent lookup, or one without a usable record)."""
+    return F.coalesce(join_present(arr), F.lit(text))
 
 
 def first_item(arr) -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from domainlens.functions.names import last_label, normalize_name
+from domainlens.functions.text import join_present
 from domainlens.operators import dns
 from domainlens.operators.suffix import add_public_suffixes
 from domainlens.session import materialize
@@ -38,7 +39,7 @@ def _columns(variant: str) -> dict:
     no_spf = "No SPF" if variant == "refresh" else "None"
     no_dmarc = "No DMARC" if variant == "refresh" else "None"
     return {
-        "ns_resolved": F.array_join(dns.names_list(dns.records("", "NS")), ", "),
+        "ns_resolved": join_present(dns.names_list(dns.records("", "NS"))),
         "a": dns.address_list(""),
         "ip_int": dns.ip_int(),
         "first_a": dns.first_address(""),
