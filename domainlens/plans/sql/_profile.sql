@@ -5,7 +5,9 @@ mxh AS (
 th AS (
   SELECT list_name, full_domain, regexp_replace(split_part(lower(full_domain), '/', 1), '\.+$', '') AS host
   FROM threat_hosts),
-hosts AS (SELECT host FROM mxh UNION ALL SELECT domain FROM resolved UNION ALL SELECT host FROM th),
+hosts AS (SELECT host FROM mxh UNION ALL SELECT domain FROM resolved UNION ALL SELECT host FROM th
+          UNION ALL SELECT lower(regexp_replace(regexp_replace(domain, '\.+$', ''), '[^a-zA-Z0-9.\-]', '', 'g'))
+          FROM domain_feed),
 -- include: _psl
 , tl AS (
   SELECT DISTINCT th.list_name, p.registered_domain AS domain FROM th JOIN psl p ON p.host = th.host
@@ -20,7 +22,7 @@ owned AS (SELECT o.domain, max(l.resolved_at) AS refresh_date FROM own o
 sl AS (
   SELECT r.domain, ns.records AS ns_r, a.records AS a_r, c.records AS c_r, m.records AS m_r, t.records AS t_r,
     wa.records AS wa_r, wc.records AS wc_r, ma.records AS ma_r, mm.records AS mm_r, mt.records AS mt_r,
-    dm.records AS dm_r, mdm.records AS mdm_r, m.qname IS NOT NULL AS has_mx, mm.qname IS NOT NULL AS has_mmx,
+    dm.records AS dm_r, mdm.records AS mdm_r, bt.records AS bt_r, m.qname IS NOT NULL AS has_mx, mm.qname IS NOT NULL AS has_mmx,
     a.qname IS NOT NULL AS has_a, h1.host AS mx_host, h2.host AS mail_mx_host
   FROM resolved r
   LEFT JOIN ok ns ON ns.qname = r.domain AND ns.rtype = 'NS'
@@ -35,6 +37,7 @@ sl AS (
   LEFT JOIN ok mt ON mt.qname = 'mail.' || r.domain AND mt.rtype = 'TXT'
   LEFT JOIN ok dm ON dm.qname = '_dmarc.' || r.domain AND dm.rtype = 'TXT'
   LEFT JOIN ok mdm ON mdm.qname = '_dmarc.mail.' || r.domain AND mdm.rtype = 'TXT'
+  LEFT JOIN ok bt ON bt.qname = 'default._bimi.' || r.domain AND bt.rtype = 'TXT'
   LEFT JOIN mxh h1 ON h1.qname = r.domain LEFT JOIN mxh h2 ON h2.qname = 'mail.' || r.domain),
 tx AS (
   SELECT sl.*,
@@ -64,6 +67,19 @@ prof AS (
          ELSE 'None' END AS spf,
     CASE WHEN has_mx AND len(dm_h) > 0 THEN regexp_replace(regexp_replace(dm_h[-1], '^"+', ''), '"+$', '')
          ELSE 'None' END AS dmarc,
+    CASE WHEN has_mx AND t_r IS NOT NULL THEN
+         CASE WHEN len(spf_h) > 0 THEN regexp_replace(regexp_replace(spf_h[-1], '^"+', ''), '"+$', '')
+              ELSE 'No SPF' END ELSE 'None' END AS spf_refresh,
+    CASE WHEN has_mx AND dm_r IS NOT NULL THEN
+         CASE WHEN len(dm_h) > 0 THEN regexp_replace(regexp_replace(dm_h[-1], '^"+', ''), '"+$', '')
+              ELSE 'No DMARC' END ELSE 'None' END AS dmarc_refresh,
+    CASE WHEN has_mmx AND mt_r IS NOT NULL THEN
+         CASE WHEN len(mspf_h) > 0 THEN regexp_replace(regexp_replace(mspf_h[-1], '^"+', ''), '"+$', '')
+              ELSE 'No SPF' END ELSE 'None' END AS mail_spf_refresh,
+    CASE WHEN has_mmx AND mdm_r IS NOT NULL THEN
+         CASE WHEN len(mdm_h) > 0 THEN regexp_replace(regexp_replace(mdm_h[-1], '^"+', ''), '"+$', '')
+              ELSE 'No DMARC' END ELSE 'None' END AS mail_dmarc_refresh,
+    CASE WHEN has_mx AND bt_r IS NOT NULL THEN bt_r[-1] ELSE 'None' END AS bimi,
     www,
     CASE WHEN www = 'None' THEN 'None' WHEN p2.qname IS NULL THEN NULL WHEN p2.rr = www THEN 'None'
          ELSE regexp_replace(p2.rr, '\.+$', '') END AS www_ptr,
