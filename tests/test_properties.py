@@ -243,3 +243,26 @@ def test_profile_variants_shape(spark, sf001, name):
     assert len(cols) == (23 if name.endswith("clean") else 26)
     rows = df.collect()
     assert rows and all(r["domain"] for r in rows if name != "dns_profile_daily")
+
+
+def test_shard_enrichment_laws(spark, sf001):
+    from domainlens.plans import enrich
+    got = enrich.enrich_shards_refresh(spark, sf001)
+    assert len(got.columns) == 45 and "shard" in got.columns
+    assert got.groupBy("shard", "domain").count().where("count > 1").count() == 0
+    assert got.groupBy("domain").agg(F.countDistinct("shard").alias("n")).where("n > 1").count() == 0
+    resolved = {r[0] for r in spark.read.parquet(os.path.join(sf001, "dns_answers.parquet"))
+                .where("rtype = 'NS'").select("qname").distinct().collect()}
+    listed = set(_norm(_pdf(spark, sf001, "domain_feed")["domain"].dropna()))
+    assert {r[0] for r in got.select("domain").distinct().collect()} == resolved & listed
+
+
+def test_page_profile_laws(spark, sf001):
+    from domainlens.plans import pages
+    prof = pages.page_profile(spark, sf001).toPandas()
+    src = _pdf(spark, sf001, "http_responses")
+    assert sorted(prof["fetch_id"]) == sorted(src["fetch_id"])
+    ok = set(src[src["error_kind"].isna()]["fetch_id"])
+    assert set(prof[prof["status"] == "200"]["fetch_id"]) == ok
+    assert prof[prof["fetch_id"].isin(ok)]["language"].isin(["en", "fr", "de", "es", "und"]).all()
+    assert prof[prof["fetch_id"].isin(ok)]["parked"].notna().all()
