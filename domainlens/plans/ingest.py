@@ -4,6 +4,7 @@ profile run, and publishing the enriched table."""
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from domainlens.sources.feed import FEED_FIELDS, HANDOFF_COLUMNS
 from domainlens.session import job_dir, read_table
 
 FEED_COLUMNS = ["feed_date"] + FEED_FIELDS
+LOG = logging.getLogger(__name__)
 
 
 def _feed(spark: SparkSession, base: str) -> DataFrame:
@@ -40,7 +42,8 @@ def ingest_day(feed: DataFrame, day, root: str) -> DataFrame:
     return the stored rows of that day."""
     day = _dt.date.fromisoformat(str(day))
     rows = typed_feed(feed.where(F.col("feed_date") == F.lit(day)))
-    sinks.write_daily_snapshot(rows, root, day)
+    saved = sinks.write_daily_snapshot(rows, root, day)
+    LOG.info("feed day %s: %d rows stored under %s", day, saved, root)
     stored = feed.sparkSession.read.parquet(root)
     return stored.where(F.col("feed_date") == F.lit(day)).select(*FEED_COLUMNS)
 

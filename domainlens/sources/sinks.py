@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as _dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,14 +23,22 @@ def alexa_rank(c="alexa_rank"):
     return F.when(t.rlike(r"^[0-9]{1,9}\z"), t.cast("int"))
 
 
-def write_daily_snapshot(day_rows: DataFrame, root: str, day: _dt.date | str) -> str:
+def write_counted(df: DataFrame, write) -> int:
+    """Run ``write(observed_df)`` and return the rows it wrote, counted by an
+    observation during the same pass (no second read)."""
+    obs = Observation()
+    write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
+    return obs.get.get("rows", 0)
+
+
+def write_daily_snapshot(day_rows: DataFrame, root: str, day: _dt.date | str) -> int:
     """Store one feed day under ``root/feed_date=<day>``, replacing that day
-    only (an empty day leaves an empty partition).  Returns the day's
-    folder; reading ``root`` discovers ``feed_date`` from the folders."""
+    only (an empty day leaves an empty partition), and return the day's row
+    count.  Reading ``root`` discovers ``feed_date`` from the folders."""
     day = _dt.date.fromisoformat(str(day))
     path = os.path.join(root, f"feed_date={day.isoformat()}")
-    day_rows.drop("feed_date").write.mode("overwrite").parquet(path)
-    return path
+    return write_counted(day_rows.drop("feed_date"),
+                         lambda d: d.write.mode("overwrite").parquet(path))
 
 
 def write_sized_shards(df: DataFrame, out: str, max_rows: int) -> DataFrame:
