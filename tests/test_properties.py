@@ -266,3 +266,21 @@ def test_page_profile_laws(spark, sf001):
     assert set(prof[prof["status"] == "200"]["fetch_id"]) == ok
     assert prof[prof["fetch_id"].isin(ok)]["language"].isin(["en", "fr", "de", "es", "und"]).all()
     assert prof[prof["fetch_id"].isin(ok)]["parked"].notna().all()
+
+
+def test_stream_latest_state_ignores_stale_late_answers(spark, sf001):
+    from domainlens.plans import dns_reports as reports
+    src = _pdf(spark, sf001, "dns_answers")
+    landing = tempfile.mkdtemp(prefix="answers-")
+    cut = src["resolved_at"].quantile(0.5)
+    # Newer answers land first; the older half arrives later, as stale lookups do.
+    src[src["resolved_at"] >= cut].to_parquet(os.path.join(landing, "dns_answers-1.parquet"), index=False,
+                                                           coerce_timestamps="us")
+    work = tempfile.mkdtemp(prefix="stream-state-")
+    stream_jobs.dns_stream_latest_state(spark, landing, work=work).collect()
+    src[src["resolved_at"] < cut].to_parquet(os.path.join(landing, "dns_answers-2.parquet"), index=False,
+                                                           coerce_timestamps="us")
+    got = stream_jobs.dns_stream_latest_state(spark, landing, work=work)
+    want = reports.dns_latest_answers(spark, sf001)
+    from rows import spark_rows
+    assert spark_rows(got) == spark_rows(want)
