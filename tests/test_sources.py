@@ -77,3 +77,31 @@ def test_fetch_pages_keeps_every_domain(spark, sf001):
     assert got.count() == domains.distinct().count()
     row = got.where(F.col("domain") == "never-fetched.example").first()
     assert row["error_kind"] == "other"
+
+
+def test_live_resolution_and_fetch_with_fakes(spark):
+    from domainlens.sources.live import fetch_live, resolve_live
+
+    # Made-up resolver and fetcher standing in for network clients.
+    def resolver(qname, rtype):
+        if qname.startswith("bad"):
+            raise OSError("timeout")
+        return [f"192.0.2.{len(qname)}", "192.0.2.1"] if rtype == "A" else None
+
+    class Refused(Exception):
+        kind = "connect"
+
+    def fetcher(domain):
+        if domain.startswith("bad"):
+            raise Refused("refused")
+        return f"https://{domain}/", 200, f"<title>{domain}</title>"
+
+    qs = spark.createDataFrame([("a.example", "A"), ("a.example", "A"), ("a.example", "MX"),
+                                ("bad.example", "A")], "qname string, rtype string")
+    rows = {(r["qname"], r["rtype"], r["pos"]): (r["rdata"], r["status"])
+            for r in resolve_live(qs, resolver, 1000, 2).collect()}
+    assert rows == {("a.example", "A", 0): ("192.0.2.9", "ok"), ("a.example", "A", 1): ("192.0.2.1", "ok"),
+                    ("a.example", "MX", None): (None, "error"), ("bad.example", "A", None): (None, "error")}
+    ds = spark.createDataFrame([("a.example",), ("bad.example",)], "domain string")
+    got = {r["domain"]: (r["status_code"], r["error_kind"]) for r in fetch_live(ds, fetcher, 1000, 2).collect()}
+    assert got == {"a.example": (200, None), "bad.example": (None, "connect")}
