@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from domainlens.functions.names import last_label, normalize_name
 from domainlens.operators import dns, flags, joins
 from domainlens.operators.dedup import one_row_per_key
-from domainlens.operators.lookups import threat_flags
 from domainlens.plans.lookups import build_lookups
 from domainlens.plans.profile import clean_profile, profile_rows
 from domainlens.session import job_dir, read_table, run_date_after
@@ -109,9 +108,7 @@ def enrich_domains(spark: SparkSession, base: str, as_of: _dt.date | str | None
     answers = read_table(spark, base, "dns_answers")
     rules = read_table(spark, base, "suffix_rules")
     as_of = as_of or run_date_after(answers, "resolved_at")
-    lookups = build_lookups(spark, base)
-    lookups["threat_flags"] = threat_flags(read_table(spark, base, "threat_hosts"), rules)
-    return enrich(clean_profile(answers, rules), lookups, as_of)
+    return enrich(clean_profile(answers, rules), build_lookups(spark, base, combined_threats=True), as_of)
 
 
 def enrich_shards(spark: SparkSession, profiles: str, lookups: dict[str, DataFrame],
@@ -151,7 +148,7 @@ def enrich_shards_refresh(spark: SparkSession, base: str, work: str | None = Non
     work = work or job_dir(spark, "refresh-shards")
     profiles = write_refresh_shards(spark, base, os.path.join(work, "profiles"))
     answers = read_table(spark, base, "dns_answers")
-    return enrich_shards(spark, profiles, build_lookups(spark, base),
+    return enrich_shards(spark, profiles, build_lookups(spark, base, combined_threats=True),
                          run_date_after(answers, "resolved_at"), os.path.join(work, "enriched"))
 
 

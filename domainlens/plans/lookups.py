@@ -7,21 +7,27 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domainlens.operators.lookups import earliest_create_dates, threat_lookup
+from domainlens.operators.lookups import earliest_create_dates, threat_flags, threat_lookup
 from domainlens.session import job_dir, read_table
 
 LOOKUP_TABLES = ("phishing_domains", "malware_domains", "mx_status", "webmail", "mx_suffix",
                  "asn_ip4", "tld_lookup", "top_1m", "create_date")
 
 
-def build_lookups(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+def build_lookups(spark: SparkSession, base: str, combined_threats: bool = False) -> dict[str, DataFrame]:
     """Lazy plans of every lookup table, from the lists stored under
-    ``base``."""
+    ``base``.  With ``combined_threats`` both threat lists come as one
+    ``threat_flags`` table (one pass, one join) instead of the two stored
+    lookups."""
     rules = read_table(spark, base, "suffix_rules")
     threats = read_table(spark, base, "threat_hosts")
+    if combined_threats:
+        lists = {"threat_flags": threat_flags(threats, rules)}
+    else:
+        lists = {"phishing_domains": threat_lookup(threats, rules, "phishing", "is_phishing"),
+                 "malware_domains": threat_lookup(threats, rules, "malware", "is_malware")}
     return {
-        "phishing_domains": threat_lookup(threats, rules, "phishing", "is_phishing"),
-        "malware_domains": threat_lookup(threats, rules, "malware", "is_malware"),
+        **lists,
         "mx_status": read_table(spark, base, "mx_status"),
         "webmail": read_table(spark, base, "webmail"),
         "mx_suffix": read_table(spark, base, "mx_suffix"),
