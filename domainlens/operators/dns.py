@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from domainlens.functions.ipv4 import ipv4_to_int
 from domainlens.functions.names import exchanger_host, strip_trailing_dots
 from domainlens.functions.text import first_item, join_or, last_item, strip_outer_quotes
+from domainlens.operators.joins import hot_key_join
 
 # Host prefixes under a domain whose lookups belong to that domain's profile.
 OWNED_PREFIXES = ("www", "mail", "_dmarc", "_dmarc.mail", "default._bimi")
@@ -226,17 +227,21 @@ def add_reverse_names(df: DataFrame, latest: DataFrame,
     absent; 'None' when the answer equals the key itself; else the answer
     with trailing dots removed, case kept.  All keys go through a single
     join: rows are exploded to ``(domain, column, key)``, joined once to the
-    PTR answers and folded back per domain."""
+    PTR answers (hot addresses split off, see
+    :func:`domainlens.operators.joins.hot_key_join`) and folded back per
+    domain."""
     kinds = F.array(*[F.struct(F.lit(name).alias("kind"), expr.alias("key"))
                       for name, expr in keys.items()])
     wanted = (df.select("domain", F.explode(kinds).alias("k"))
               .select("domain", "k.kind", "k.key")
               .where(F.col("key").isNotNull()))
-    ptr = ptr_answers(latest)
+    ptr = ptr_answers(latest).withColumnRenamed("ptr_key", "key")
     value = F.when(F.col("ptr_ok"),
                    F.when(F.col("ptr_last") == F.col("key"), F.lit("None"))
                    .otherwise(strip_trailing_dots("ptr_last")))
-    found = (wanted.join(ptr, wanted["key"] == ptr["ptr_key"], "inner")
+    # One address (a parking or shared-hosting address) may be the key of a
+    # large share of all domains: split such keys off onto a broadcast.
+    found = (hot_key_join(wanted, ptr, "key", "inner")
              .select("domain", "kind", value.alias("v"))
              .where(F.col("v").isNotNull())
              .groupBy("domain")

@@ -166,3 +166,31 @@ def longest_tld_match(suffixes: DataFrame, tld_lookup: DataFrame, col: str = "su
                  .alias("m")))
     return (s.join(best, "suffix", "left")
             .select("suffix", "m.tld1", "m.tld_country", "m.tld_manager"))
+
+
+# Rows per key from which a join key counts as hot.
+HOT_KEY_ROWS = 1_000_000
+# Most hot keys split off; their count is at most rows / HOT_KEY_ROWS.
+HOT_KEYS_MAX = 100_000
+
+
+def hot_key_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
+                 hot_rows: int = HOT_KEY_ROWS, max_hot_keys: int = HOT_KEYS_MAX) -> DataFrame:
+    """Join ``big`` (many rows per key, possibly skewed) to ``small`` (at
+    most one row per key) without sending a hot key's rows to one task.
+
+    Keys holding at least ``hot_rows`` rows of ``big`` are found with a
+    map-side-combined count; there are at most ``rows / hot_rows`` of them
+    (checked against ``max_hot_keys`` before anything is broadcast).  Their
+    rows join a broadcast of just their ``small`` rows, in place; all other
+    rows take the ordinary shuffled join.  ``how`` is 'inner' or 'left'."""
+    hot = (big.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+           .where(F.col("_n") >= hot_rows).select(key))
+    n_hot = hot.limit(max_hot_keys + 1).count()
+    if n_hot == 0 or n_hot > max_hot_keys:
+        return big.join(small, key, how)
+    tagged = big.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), key, "left")
+    hot_small = F.broadcast(small.join(F.broadcast(hot), key, "left_semi"))
+    hot_part = tagged.where(F.col("_hot").isNotNull()).drop("_hot").join(hot_small, key, how)
+    cold_part = tagged.where(F.col("_hot").isNull()).drop("_hot").join(small, key, how)
+    return hot_part.unionByName(cold_part)

@@ -284,3 +284,18 @@ def test_stream_latest_state_ignores_stale_late_answers(spark, sf001):
     want = reports.dns_latest_answers(spark, sf001)
     from rows import spark_rows
     assert spark_rows(got) == spark_rows(want)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_hot_key_join_equals_plain_join(spark, how):
+    # Made-up skewed rows: one key holds a third of the big side.
+    big = [("hot", i) for i in range(1000)] + [(f"k{i % 700}", i) for i in range(2000)] + [(None, -1)]
+    small = [("hot", "H")] + [(f"k{i}", f"v{i}") for i in range(0, 700, 3)]
+    b = spark.createDataFrame(big, "key string, n int")
+    s = spark.createDataFrame(small, "key string, v string")
+    got = joins.hot_key_join(b, s, "key", how, hot_rows=500)
+    want = b.join(s, "key", how)
+    from rows import spark_rows
+    assert spark_rows(got.select("key", "n", "v")) == spark_rows(want.select("key", "n", "v"))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Union" in plan
