@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from domainlens.operators.joins import hot_key_join, hot_keys
 from domainlens.session import checkpoint_root
 
 
@@ -28,9 +29,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "domain
     checkpoint_root(nodes.sparkSession)
     edges = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct().checkpoint()
     labels = nodes.select(F.col(node).alias("n")).distinct().withColumn("label", F.col("n")).checkpoint()
+    # A key shared by a large share of nodes (a parking address) is split off
+    # onto a broadcast in every round; the hot keys are found once.
+    hot = hot_keys(edges, "k")
     while True:
         key_min = (edges.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl")))
-        via_keys = (edges.join(key_min, "k").groupBy("n").agg(F.min("kl").alias("kl")))
+        via_keys = (hot_key_join(edges, key_min, "k", "inner", hot=hot)
+                    .groupBy("n").agg(F.min("kl").alias("kl")))
         updated = (labels.join(via_keys, "n", "left")
                    .select("n", F.least("label", F.coalesce("kl", "label")).alias("label"),
                            (F.coalesce(F.col("kl") < F.col("label"), F.lit(False))).alias("moved"))

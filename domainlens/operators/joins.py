@@ -174,8 +174,20 @@ HOT_KEY_ROWS = 1_000_000
 HOT_KEYS_MAX = 100_000
 
 
+def hot_keys(big: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS,
+             max_hot_keys: int = HOT_KEYS_MAX) -> DataFrame | None:
+    """Keys holding at least ``hot_rows`` rows of ``big`` (a map-side
+    combined count), or None when there are none or more than
+    ``max_hot_keys`` (at most ``rows / hot_rows`` can exist)."""
+    hot = (big.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+           .where(F.col("_n") >= hot_rows).select(key))
+    n_hot = hot.limit(max_hot_keys + 1).count()
+    return hot if 0 < n_hot <= max_hot_keys else None
+
+
 def hot_key_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
-                 hot_rows: int = HOT_KEY_ROWS, max_hot_keys: int = HOT_KEYS_MAX) -> DataFrame:
+                 hot_rows: int = HOT_KEY_ROWS, max_hot_keys: int = HOT_KEYS_MAX,
+                 hot: DataFrame | None | bool = False) -> DataFrame:
     """Join ``big`` (many rows per key, possibly skewed) to ``small`` (at
     most one row per key) without sending a hot key's rows to one task.
 
@@ -183,11 +195,12 @@ def hot_key_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
     map-side-combined count; there are at most ``rows / hot_rows`` of them
     (checked against ``max_hot_keys`` before anything is broadcast).  Their
     rows join a broadcast of just their ``small`` rows, in place; all other
-    rows take the ordinary shuffled join.  ``how`` is 'inner' or 'left'."""
-    hot = (big.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") >= hot_rows).select(key))
-    n_hot = hot.limit(max_hot_keys + 1).count()
-    if n_hot == 0 or n_hot > max_hot_keys:
+    rows take the ordinary shuffled join.  ``how`` is 'inner' or 'left'.
+    A caller joining the same ``big`` keys repeatedly passes ``hot`` from
+    :func:`hot_keys` once (None meaning no hot keys)."""
+    if hot is False:
+        hot = hot_keys(big, key, hot_rows, max_hot_keys)
+    if hot is None:
         return big.join(small, key, how)
     tagged = big.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), key, "left")
     hot_small = F.broadcast(small.join(F.broadcast(hot), key, "left_semi"))

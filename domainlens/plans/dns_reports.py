@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from domainlens.functions.names import last_label, normalize_name
 from domainlens.operators import dns, flags, joins
+from domainlens.operators.joins import hot_key_join
 from domainlens.operators.dedup import one_row_per_key
 from domainlens.operators.lookups import earliest_create_dates, threat_flags
 from domainlens.operators.suffix import add_public_suffixes, split_hosts
@@ -365,4 +366,6 @@ def feed_attach_profile(spark: SparkSession, base: str) -> DataFrame:
         "feed_date", "domain", "ip", normalize_name("domain").alias("name"))
     found = dl.select(F.col("domain").alias("name"), dns.address_list("").alias("a"),
                       dns.ip_int().alias("ip_int"))
-    return feed.join(found, "name", "left").select("feed_date", "domain", "ip", "name", "a", "ip_int")
+    # A name listed very often would otherwise send all its rows to one task.
+    return (hot_key_join(feed, found, "name", "left")
+            .select("feed_date", "domain", "ip", "name", "a", "ip_int"))
