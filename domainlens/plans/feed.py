@@ -160,6 +160,32 @@ def listing_history(feed: DataFrame) -> DataFrame:
             .withColumn("is_current", F.col("valid_to").isNull()))
 
 
+def merge_history_day(history: DataFrame | None, day_rows: DataFrame) -> DataFrame:
+    """Merge one feed day, newer than every day already in ``history``
+    (columns of :func:`listing_history`), into the stored history: a name
+    whose (ns, ip) value changed gets its current period closed on that day
+    and a new current period; a new name gets its first period; names not
+    listed that day are untouched.  An older day arriving late needs the
+    history rebuilt with :func:`listing_history`."""
+    if history is None:
+        return listing_history(day_rows)
+    day = listing_history(day_rows).select("name", F.col("valid_from").alias("day"),
+                                           F.col("ns").alias("d_ns"), F.col("ip").alias("d_ip"))
+    current = history.where("is_current")
+    closed = history.where(~F.col("is_current"))
+    both = current.join(day, "name", "full")
+    same = (both["ns"].eqNullSafe(both["d_ns"]) & both["ip"].eqNullSafe(both["d_ip"]))
+    listed = F.col("day").isNotNull()
+    kept = both.where(~listed | (F.col("valid_from").isNotNull() & same)).select(
+        "name", "valid_from", "valid_to", "ns", "ip", "is_current")
+    ended = both.where(listed & F.col("valid_from").isNotNull() & ~same).select(
+        "name", "valid_from", F.col("day").alias("valid_to"), "ns", "ip", F.lit(False).alias("is_current"))
+    opened = both.where(listed & (F.col("valid_from").isNull() | ~same)).select(
+        "name", F.col("day").alias("valid_from"), F.lit(None).cast("date").alias("valid_to"),
+        F.col("d_ns").alias("ns"), F.col("d_ip").alias("ip"), F.lit(True).alias("is_current"))
+    return closed.unionByName(kept).unionByName(ended).unionByName(opened)
+
+
 def feed_listing_history(spark: SparkSession, base: str) -> DataFrame:
     """Change history of every name's name servers and address."""
     return listing_history(_feed(spark, base))

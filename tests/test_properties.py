@@ -299,3 +299,16 @@ def test_hot_key_join_equals_plain_join(spark, how):
     assert spark_rows(got.select("key", "n", "v")) == spark_rows(want.select("key", "n", "v"))
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "Union" in plan
+
+
+def test_history_merged_day_by_day_equals_batch(spark, sf001):
+    src = spark.read.parquet(os.path.join(sf001, "domain_feed.parquet"))
+    days = [r[0] for r in src.select("feed_date").distinct().orderBy("feed_date").limit(6).collect()]
+    subset = src.where(F.col("feed_date").isin(days))
+    want = sorted(tuple(r) for r in feed.listing_history(subset).collect())
+    history = None
+    for d in days:
+        history = feed.merge_history_day(history, subset.where(F.col("feed_date") == d))
+    got = sorted(tuple(r) for r in history.select("name", "valid_from", "valid_to", "ns", "ip",
+                                                  "is_current").collect())
+    assert got == want
