@@ -101,6 +101,23 @@ def merge_listing_day(current: DataFrame | None, day_rows: DataFrame) -> DataFra
                     "v.email", "v.alexa_rank", "v.phone", "first_seen", "last_seen", "listings"))
 
 
+def upsert_listing_day(current: DataFrame | None, merged_days: DataFrame | None,
+                       day_rows: DataFrame, day) -> tuple[DataFrame, DataFrame]:
+    """Merge feed day ``day`` into the stored listing unless it was merged
+    before.  ``merged_days`` is the small table of days already merged (one
+    ``feed_date`` row per day); a rerun of a merged day returns both tables
+    unchanged, so reloading a day is safe.  Returns the new listing and the
+    new merged-day table, which the caller stores together."""
+    spark = day_rows.sparkSession
+    day = _dt.date.fromisoformat(str(day))
+    if merged_days is not None and merged_days.where(F.col("feed_date") == F.lit(day)).limit(1).count():
+        return current, merged_days
+    rows = day_rows.where(F.col("feed_date") == F.lit(day))
+    this = spark.createDataFrame([(day,)], "feed_date date")
+    days = this if merged_days is None else merged_days.unionByName(this)
+    return merge_listing_day(current, rows), days
+
+
 def feed_latest_listing(spark: SparkSession, base: str) -> DataFrame:
     """Current listing table over all feed days."""
     return latest_listing(_feed(spark, base))

@@ -312,3 +312,14 @@ def test_history_merged_day_by_day_equals_batch(spark, sf001):
     got = sorted(tuple(r) for r in history.select("name", "valid_from", "valid_to", "ns", "ip",
                                                   "is_current").collect())
     assert got == want
+
+
+def test_listing_upsert_rerun_is_a_no_op(spark, sf001):
+    src = spark.read.parquet(os.path.join(sf001, "domain_feed.parquet"))
+    days = [r[0] for r in src.select("feed_date").distinct().orderBy("feed_date").limit(3).collect()]
+    table, merged = None, None
+    for d in days + [days[1]]:
+        table, merged = feed.upsert_listing_day(table, merged, src, d)
+    want = feed.latest_listing(src.where(F.col("feed_date").isin(days)))
+    assert sorted(tuple(r) for r in table.collect()) == sorted(tuple(r) for r in want.collect())
+    assert sorted(r[0] for r in merged.collect()) == sorted(days)
