@@ -20,7 +20,7 @@ from domainlens.functions.names import last_label, normalize_name
 from domainlens.operators import dns, flags, joins
 from domainlens.operators.dedup import one_row_per_key
 from domainlens.plans.lookups import build_lookups
-from domainlens.plans.profile import clean_profile, profile_rows
+from domainlens.plans.profile import clean_profile_and_latest, profile_rows
 from domainlens.session import job_dir, read_table, run_date_after
 
 ENRICHED_COLUMNS = [
@@ -107,8 +107,11 @@ def enrich_domains(spark: SparkSession, base: str, as_of: _dt.date | str | None
     answer."""
     answers = read_table(spark, base, "dns_answers")
     rules = read_table(spark, base, "suffix_rules")
-    as_of = as_of or run_date_after(answers, "resolved_at")
-    return enrich(clean_profile(answers, rules), build_lookups(spark, base, combined_threats=True), as_of)
+    profile, latest = clean_profile_and_latest(answers, rules)
+    # The newest answer is also the newest latest lookup: read it from the
+    # small materialized table instead of scanning every answer.
+    as_of = as_of or run_date_after(latest, "resolved_at")
+    return enrich(profile, build_lookups(spark, base, combined_threats=True), as_of)
 
 
 def enrich_shards(spark: SparkSession, profiles: str, lookups: dict[str, DataFrame],

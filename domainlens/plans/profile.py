@@ -100,10 +100,16 @@ def profile_rows(rows: DataFrame, latest: DataFrame, rules: DataFrame,
     return out.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in columns])
 
 
+def clean_profile_and_latest(answers: DataFrame, rules: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The clean profile and the materialized latest-lookup table it was
+    built from (which callers can reuse, e.g. for the newest answer time)."""
+    latest = materialize(dns.latest_lookups(answers))
+    return profile_rows(dns.domain_lookups(latest), latest, rules, "clean"), latest
+
+
 def clean_profile(answers: DataFrame, rules: DataFrame) -> DataFrame:
     """23-column clean profile, one row per resolved domain."""
-    latest = materialize(dns.latest_lookups(answers))
-    return profile_rows(dns.domain_lookups(latest), latest, rules, "clean")
+    return clean_profile_and_latest(answers, rules)[0]
 
 
 def refresh_profile(answers: DataFrame, rules: DataFrame, listing: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from domainlens.operators import flags
 from domainlens.operators.lookups import threat_flags
 from domainlens.plans.enrich import enrich
-from domainlens.plans.profile import clean_profile
+from domainlens.plans.profile import clean_profile_and_latest
 from domainlens.session import read_table, run_date_after
 
 VERDICT_COLUMNS = ["domain", "mx_status_flag", "is_spf_block", "is_parked", "is_malware",
@@ -26,7 +26,8 @@ def verdict_rows(spark: SparkSession, base: str) -> DataFrame:
         "mx_suffix": read_table(spark, base, "mx_suffix"),
         "threat_flags": threat_flags(threats, rules),
     }
-    return enrich(clean_profile(answers, rules), lookups, run_date_after(answers, "resolved_at"))
+    profile, latest = clean_profile_and_latest(answers, rules)
+    return enrich(profile, lookups, run_date_after(latest, "resolved_at"))
 
 
 def decision_flag(spark: SparkSession, base: str) -> DataFrame:
