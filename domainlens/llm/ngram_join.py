@@ -125,25 +125,49 @@ def _incidence(docs: DataFrame, size: int, blocks: int) -> DataFrame:
     return docs.select("text").mapInArrow(parts, "block int, rows binary, sizes binary, at binary, steps binary")
 
 
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many n-grams of one block each row shares with other rows."""
-    places, rows, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for batch in batches:
-        for part in batch.to_pylist():
-            at = _join_halves(part["at"])
-            places.append(np.cumsum(_join_halves(part["steps"]), dtype=np.int64) + (part["block"] << 32))
-            rows.append(np.frombuffer(part["rows"], "<i8")[at])
-            sizes.append(np.frombuffer(part["sizes"], "<u4")[at].astype(np.int64))
-    place, row, n = np.concatenate(places), np.concatenate(rows), np.concatenate(sizes)
-    order = np.lexsort((row, place))
-    place, row, n = place[order], row[order], n[order]
-    new = np.ones(len(place), bool)
-    new[1:] = (place[1:] != place[:-1]) | (row[1:] != row[:-1])  # tasks repeat rows they both met
-    place, row, n = place[new], row[new], n[new]
-    same = place[1:] == place[:-1]
-    shared = np.append(False, same) | np.append(same, False)
-    found, first, counts = np.unique(row[shared], return_index=True, return_counts=True)
-    yield pa.record_batch({"row": found, "n": n[shared][first], "shared": counts})
+def _shared(buckets: int):
+    """How many n-grams of one block each row shares with other rows, packed
+    by the bucket that will sum up the row."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places, rows, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for batch in batches:
+            for part in batch.to_pylist():
+                at = _join_halves(part["at"])
+                places.append(np.cumsum(_join_halves(part["steps"]), dtype=np.int64) + (part["block"] << 32))
+                rows.append(np.frombuffer(part["rows"], "<i8")[at])
+                sizes.append(np.frombuffer(part["sizes"], "<u4")[at].astype(np.int64))
+        place, row, n = np.concatenate(places), np.concatenate(rows), np.concatenate(sizes)
+        order = np.lexsort((row, place))
+        place, row, n = place[order], row[order], n[order]
+        new = np.ones(len(place), bool)
+        new[1:] = (place[1:] != place[:-1]) | (row[1:] != row[:-1])  # tasks repeat rows they both met
+        place, row, n = place[new], row[new], n[new]
+        same = place[1:] == place[:-1]
+        shared = np.append(False, same) | np.append(same, False) if len(place) else np.zeros(0, bool)
+        found, first, counts = np.unique(row[shared], return_index=True, return_counts=True)
+        bucket = found % buckets
+        order = np.argsort(bucket, kind="stable")
+        for some in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+            if len(some):
+                yield pa.record_batch({
+                    "bucket": pa.array([bucket[some[0]]], pa.int32()), "rows": [found[some].tobytes()],
+                    "sizes": [n[shared][first[some]].astype("<u4").tobytes()], "shared": [counts[some].astype("<u4").tobytes()]})
+
+    return count
+
+
+def _sharing_rows(min_percent: int):
+    """The rows whose shared n-grams, over all blocks, are enough to link."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [p for batch in batches for p in batch.to_pylist()]
+        if parts:
+            row = np.frombuffer(b"".join(p["rows"] for p in parts), "<i8")
+            n, shared = (np.frombuffer(b"".join(p[k] for p in parts), "<u4").astype(np.int64) for k in ("sizes", "shared"))
+            found, first, at = np.unique(row, return_index=True, return_inverse=True)
+            total = np.bincount(at, shared).astype(np.int64)
+            yield pa.record_batch({"row": found[100 * total >= min_percent * n[first]]})
+
+    return add
 
 
 def _row_grams(docs: DataFrame, size: int) -> DataFrame:
@@ -229,9 +253,8 @@ def join_similar(docs: DataFrame, size: int = 5, min_percent: int = 75) -> DataF
     blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                  -(-(sets.agg(F.sum("n")).first()[0] or 0) // BLOCK_GRAMS))
     sharing = (_incidence(docs, size, blocks).repartitionById(blocks, F.col("block"))
-               .mapInArrow(_shared, "row long, n long, shared long")
-               .groupBy("row").agg(F.max("n").alias("n"), F.sum("shared").alias("shared"))
-               .where(100 * F.col("shared") >= min_percent * F.col("n")).select("row"))
+               .mapInArrow(_shared(blocks), "bucket int, rows binary, sizes binary, shared binary")
+               .repartitionById(blocks, F.col("bucket")).mapInArrow(_sharing_rows(min_percent), "row long"))
     classes = full.groupBy("row").agg(F.min("doc_id").alias("doc_id"))
     left = store(classes.join(sharing, "row", "left_semi").select("doc_id"), "ngram-rows")
     rows = store(_row_grams(docs.join(bounded_broadcast(left, 1_000_000), "doc_id", "left_semi"), size)
