@@ -168,38 +168,38 @@ def longest_tld_match(suffixes: DataFrame, tld_lookup: DataFrame, col: str = "su
             .select("suffix", "m.tld1", "m.tld_country", "m.tld_manager"))
 
 
-# Rows per key from which a join key counts as hot.
+# A join key is hot from this many rows, or a ten-thousandth of all rows if that
+# is more, so there are never more than 10,000 hot keys.
 HOT_KEY_ROWS = 1_000_000
-# Most hot keys split off; their count is at most rows / HOT_KEY_ROWS.
-HOT_KEYS_MAX = 100_000
+HOT_KEYS_MAX = 10_000
 
 
-def hot_keys(big: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS,
-             max_hot_keys: int = HOT_KEYS_MAX) -> DataFrame | None:
-    """Keys holding at least ``hot_rows`` rows of ``big`` (a map-side
-    combined count), or None when there are none or more than
-    ``max_hot_keys`` (at most ``rows / hot_rows`` can exist)."""
-    hot = (big.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") >= hot_rows).select(key))
-    n_hot = hot.limit(max_hot_keys + 1).count()
-    return hot if 0 < n_hot <= max_hot_keys else None
+def hot_keys(big: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame | None:
+    """Keys holding at least ``hot_rows`` rows of ``big``, and at least one row
+    in ``HOT_KEYS_MAX`` (a map-side combined count); None without any."""
+    per_key = big.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= hot_rows)
+    large = per_key.agg(F.count(F.lit(1)).alias("keys")).first()["keys"]
+    if not large:
+        return None
+    if large > HOT_KEYS_MAX:
+        per_key = per_key.where(F.col("_n") >= big.count() / HOT_KEYS_MAX)
+    return per_key.select(key)
 
 
 def hot_key_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
-                 hot_rows: int = HOT_KEY_ROWS, max_hot_keys: int = HOT_KEYS_MAX,
+                 hot_rows: int = HOT_KEY_ROWS,
                  hot: DataFrame | None | bool = False) -> DataFrame:
     """Join ``big`` (many rows per key, possibly skewed) to ``small`` (at
     most one row per key) without sending a hot key's rows to one task.
 
     Keys holding at least ``hot_rows`` rows of ``big`` are found with a
-    map-side-combined count; there are at most ``rows / hot_rows`` of them
-    (checked against ``max_hot_keys`` before anything is broadcast).  Their
+    map-side-combined count; there are at most ``HOT_KEYS_MAX`` of them.  Their
     rows join a broadcast of just their ``small`` rows, in place; all other
     rows take the ordinary shuffled join.  ``how`` is 'inner' or 'left'.
     A caller joining the same ``big`` keys repeatedly passes ``hot`` from
     :func:`hot_keys` once (None meaning no hot keys)."""
     if hot is False:
-        hot = hot_keys(big, key, hot_rows, max_hot_keys)
+        hot = hot_keys(big, key, hot_rows)
     if hot is None:
         return big.join(small, key, how)
     tagged = big.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), key, "left")

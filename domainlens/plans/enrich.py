@@ -139,8 +139,8 @@ def write_refresh_shards(spark: SparkSession, base: str, out: str, shards: int =
     rows = (feed.select(normalize_name("domain").alias("domain"), "ns", "ip", "country_dm")
             .join(dns.domain_lookups(latest), "domain"))
     profile = profile_rows(rows, latest, rules, "refresh").drop("bimi")
-    shard = F.pmod(F.xxhash64("domain"), F.lit(shards))
-    (profile.repartition(shards, shard).sortWithinPartitions("domain")
+    shard = F.pmod(F.xxhash64("domain"), F.lit(shards)).cast("int")
+    (profile.repartitionById(shards, shard).sortWithinPartitions("domain")
      .write.mode("overwrite").parquet(out))
     return out
 

@@ -9,6 +9,8 @@ collects a name's or an address's rows into one group.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
+import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,8 +19,9 @@ from domainlens.functions.ipv4 import ipv4_to_int as ipv4_value
 from domainlens.functions.names import last_label, normalize_name, usable_name
 from domainlens.operators.joins import nulls_last_key
 from domainlens.operators.suffix import split_hosts
-from domainlens.session import read_table
+from domainlens.session import job_dir, materialize, path_exists, read_table
 
+LOG = logging.getLogger(__name__)
 LISTING_COLUMNS = ["ns", "ip", "country_dm", "web_server", "email", "alexa_rank", "phone", "domain"]
 
 
@@ -81,46 +84,40 @@ def latest_listing(feed: DataFrame) -> DataFrame:
                     "v.email", "v.alexa_rank", "v.phone", "first_seen", "last_seen", "listings"))
 
 
-def merge_listing_day(current: DataFrame | None, day_rows: DataFrame) -> DataFrame:
-    """Upsert one feed day into a stored current-listing table (columns of
-    :func:`latest_listing`).  The stored table must not already contain that
-    day; callers track merged days so that a rerun is a no-op."""
-    day = latest_listing(day_rows)
-    if current is None:
-        return day
-    cols = day.columns
-    both = current.select(*cols).unionByName(day)
-    key = F.struct((-F.unix_date("last_seen")).alias("newest"),
-                   nulls_last_key(*LISTING_COLUMNS).alias("values"))
-    return (both.groupBy("name")
-            .agg(F.min_by(F.struct(*LISTING_COLUMNS), key).alias("v"),
-                 F.min("first_seen").alias("first_seen"),
-                 F.max("last_seen").alias("last_seen"),
-                 F.sum("listings").alias("listings"))
-            .select("name", "v.domain", "v.ns", "v.ip", "v.country_dm", "v.web_server",
-                    "v.email", "v.alexa_rank", "v.phone", "first_seen", "last_seen", "listings"))
-
-
-def upsert_listing_day(current: DataFrame | None, merged_days: DataFrame | None,
-                       day_rows: DataFrame, day) -> tuple[DataFrame, DataFrame]:
-    """Merge feed day ``day`` into the stored listing unless it was merged
-    before.  ``merged_days`` is the small table of days already merged (one
-    ``feed_date`` row per day); a rerun of a merged day returns both tables
-    unchanged, so reloading a day is safe.  Returns the new listing and the
-    new merged-day table, which the caller stores together."""
-    spark = day_rows.sparkSession
-    day = _dt.date.fromisoformat(str(day))
-    if merged_days is not None and merged_days.where(F.col("feed_date") == F.lit(day)).limit(1).count():
-        return current, merged_days
-    rows = day_rows.where(F.col("feed_date") == F.lit(day))
-    this = spark.createDataFrame([(day,)], "feed_date date")
-    days = this if merged_days is None else merged_days.unionByName(this)
-    return merge_listing_day(current, rows), days
-
-
-def feed_latest_listing(spark: SparkSession, base: str) -> DataFrame:
-    """Current listing table over all feed days."""
-    return latest_listing(_feed(spark, base))
+def store_feed_days(rows: DataFrame, root: str, table: str) -> DataFrame:
+    """Save the feed days in ``rows`` under ``root`` and bring the stored
+    ``table`` ('listing' or 'history') up to date; returns it.
+
+    A day replaces what was stored of it, so days may come in any order, again,
+    or later with more rows.  Only names that these days list, or listed before,
+    are computed anew.  Every call writes a new version of the table and reads
+    the one before it, so a call that fails changes nothing."""
+    spark, days, versions = rows.sparkSession, os.path.join(root, "days"), os.path.join(root, table)
+    compute = {"listing": latest_listing, "history": listing_history}[table]
+    rows = rows.where(F.col("feed_date").isNotNull()).select("feed_date", *LISTING_COLUMNS)
+    number, touched = 1, None
+    if path_exists(spark, versions):
+        stored = spark.read.parquet(versions)
+        number = stored.agg(F.max("version")).first()[0] + 1
+        before = spark.read.parquet(days).join(F.broadcast(rows.select("feed_date").distinct()), "feed_date", "left_semi")
+        touched = materialize(feed_names(rows).select("name").union(feed_names(before).select("name")).distinct())
+    (rows.hint("rebalance", "feed_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("feed_date").parquet(days))
+    feed = spark.read.parquet(days)
+    if touched is not None:
+        kept = stored.where(F.col("version") == number - 1).drop("version").join(touched, "name", "left_anti")
+        feed = feed.withColumn("name", normalize_name("domain")).join(touched, "name", "left_semi")
+        new = kept.unionByName(compute(feed))
+    else:
+        new = compute(feed)
+    path = os.path.join(versions, f"version={number}")
+    new.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(*new.columns)
+
+
+def feed_latest_listing(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Stored current listing after merging every feed day of ``base``."""
+    return store_feed_days(_feed(spark, base), root or job_dir(spark, "listing"), "listing")
 
 
 def _two_latest_days(feed: DataFrame):
@@ -177,35 +174,10 @@ def listing_history(feed: DataFrame) -> DataFrame:
             .withColumn("is_current", F.col("valid_to").isNull()))
 
 
-def merge_history_day(history: DataFrame | None, day_rows: DataFrame) -> DataFrame:
-    """Merge one feed day, newer than every day already in ``history``
-    (columns of :func:`listing_history`), into the stored history: a name
-    whose (ns, ip) value changed gets its current period closed on that day
-    and a new current period; a new name gets its first period; names not
-    listed that day are untouched.  An older day arriving late needs the
-    history rebuilt with :func:`listing_history`."""
-    if history is None:
-        return listing_history(day_rows)
-    day = listing_history(day_rows).select("name", F.col("valid_from").alias("day"),
-                                           F.col("ns").alias("d_ns"), F.col("ip").alias("d_ip"))
-    current = history.where("is_current")
-    closed = history.where(~F.col("is_current"))
-    both = current.join(day, "name", "full")
-    same = (both["ns"].eqNullSafe(both["d_ns"]) & both["ip"].eqNullSafe(both["d_ip"]))
-    listed = F.col("day").isNotNull()
-    kept = both.where(~listed | (F.col("valid_from").isNotNull() & same)).select(
-        "name", "valid_from", "valid_to", "ns", "ip", "is_current")
-    ended = both.where(listed & F.col("valid_from").isNotNull() & ~same).select(
-        "name", "valid_from", F.col("day").alias("valid_to"), "ns", "ip", F.lit(False).alias("is_current"))
-    opened = both.where(listed & (F.col("valid_from").isNull() | ~same)).select(
-        "name", F.col("day").alias("valid_from"), F.lit(None).cast("date").alias("valid_to"),
-        F.col("d_ns").alias("ns"), F.col("d_ip").alias("ip"), F.lit(True).alias("is_current"))
-    return closed.unionByName(kept).unionByName(ended).unionByName(opened)
-
-
-def feed_listing_history(spark: SparkSession, base: str) -> DataFrame:
-    """Change history of every name's name servers and address."""
-    return listing_history(_feed(spark, base))
+def feed_listing_history(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Stored change history of every name's name servers and address, after
+    merging every feed day of ``base``."""
+    return store_feed_days(_feed(spark, base), root or job_dir(spark, "listing-history"), "history")
 
 
 def new_domains_by_tld_day(spark: SparkSession, base: str) -> DataFrame:
@@ -262,9 +234,17 @@ def quarantine(feed: DataFrame) -> DataFrame:
                        reason.isNull().alias("passed"), reason.alias("reason"))
 
 
-def feed_row_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Validation result of every feed row."""
-    return quarantine(_feed(spark, base))
+def feed_row_quarantine(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write the usable feed rows to ``<out>/passed`` and the others, with their
+    reason, to ``<out>/quarantined``; log the rows per reason and return all."""
+    out = out or job_dir(spark, "feed-validation")
+    checked = quarantine(_feed(spark, base))
+    checked.where("passed").write.mode("overwrite").parquet(os.path.join(out, "passed"))
+    checked.where("not passed").write.mode("overwrite").parquet(os.path.join(out, "quarantined"))
+    rejected = spark.read.parquet(os.path.join(out, "quarantined"))
+    for row in rejected.groupBy("reason").count().collect():  # one row a reason
+        LOG.info("feed rows quarantined as %s: %d", row["reason"], row["count"])
+    return spark.read.parquet(os.path.join(out, "passed")).unionByName(rejected)
 
 
 def approx_distinct_names_by_tld(spark: SparkSession, base: str) -> DataFrame:

@@ -74,7 +74,10 @@ def feed_equal_shards(spark: SparkSession, base: str, n: int = 10, out: str | No
     order = [F.col("feed_date").asc_nulls_first(), F.col("domain").asc_nulls_first()]
     sharded = sinks.split_equal_shards(rows, n, order)
     sharded.write.mode("overwrite").partitionBy("shard").parquet(out)
-    return spark.read.parquet(out).select(F.col("shard").cast("int"), "feed_date", "domain")
+    stored = spark.read.parquet(out)
+    for row in stored.groupBy("shard").count().orderBy("shard").collect():  # one row a shard
+        LOG.info("shard %s: %d rows", row["shard"], row["count"])
+    return stored.select(F.col("shard").cast("int"), "feed_date", "domain")
 
 
 def dns_profile_clean(spark: SparkSession, base: str) -> DataFrame:

@@ -64,18 +64,26 @@ def lookup_refresh(spark: SparkSession, base: str, out: str | None = None) -> Da
     return result
 
 
-def build_phishing_domains(spark: SparkSession, base: str) -> DataFrame:
-    """Phishing lookup: registered domains of phishing entries that are
-    themselves listed."""
-    return build_lookups(spark, base)["phishing_domains"]
+def _replace(spark: SparkSession, base: str, name: str, out: str | None) -> DataFrame:
+    """Replace one stored lookup table under ``out`` and read it back."""
+    path = os.path.join(out or job_dir(spark, "lookups"), name)
+    build_lookups(spark, base)[name].write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
-def build_malware_domains(spark: SparkSession, base: str) -> DataFrame:
-    """Malware lookup, by the same self-listed registered-domain rule."""
-    return build_lookups(spark, base)["malware_domains"]
+def build_phishing_domains(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Replace the phishing lookup: registered domains of phishing entries that
+    are themselves listed."""
+    return _replace(spark, base, "phishing_domains", out)
 
 
-def build_create_dates(spark: SparkSession, base: str) -> DataFrame:
-    """Creation-date lookup: earliest date per domain over all earlier
-    result files."""
-    return build_lookups(spark, base)["create_date"]
+def build_malware_domains(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Replace the malware lookup, by the same self-listed registered-domain
+    rule."""
+    return _replace(spark, base, "malware_domains", out)
+
+
+def build_create_dates(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Replace the creation-date lookup: earliest date per domain over all
+    earlier result files."""
+    return _replace(spark, base, "create_date", out)

@@ -7,6 +7,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,26 +77,21 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-_READS: dict = {}
-
-
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` stored under the folder ``base``.
+    """Read the Parquet table ``name`` (one file or a folder of part files)
+    stored under the folder ``base``, as it is now."""
+    return spark.read.parquet(os.path.join(base, f"{name}.parquet"))
+
 
-    Within a session, a local table whose files are unchanged (same
-    modification time and size) reuses its first read, which skips
-    re-listing files and re-reading footers when a job reads a table
-    several times."""
-    path = os.path.join(base, f"{name}.parquet")
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any storage Spark can read."""
     try:
-        st = os.stat(path)
-        key = (id(spark), path, st.st_mtime_ns, st.st_size)
-    except OSError:
-        return spark.read.parquet(path)
-    df = _READS.get(key)
-    if df is None or df.sparkSession is not spark:
-        df = _READS[key] = spark.read.parquet(path)
-    return df
+        spark.read.format("binaryFile").load(path).schema
+        return True
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e):
+            return False
+        raise
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

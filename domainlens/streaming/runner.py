@@ -24,12 +24,14 @@ def stream_table(spark: SparkSession, folder: str, name: str | None = None,
     whose name starts with ``name`` when given, e.g. ``domain_feed.parquet``
     or ``domain_feed-20261201.parquet``), with the schema of the files
     already there."""
-    glob = f"{name}*.parquet" if name else "*.parquet"
-    schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    # The pattern stands in the path, so it finds single files as well as
+    # tables that are folders of part files.
+    path = os.path.join(folder, f"{name or ''}*.parquet")
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def changelog_writer(table: str):

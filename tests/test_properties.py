@@ -195,17 +195,6 @@ def test_daily_ingest_replaces_only_its_day(spark, sf001, scratch):
     assert empty == 0 and spark.read.parquet(root).where(F.col("feed_date") == day2).count() == 0
 
 
-def test_listing_merge_is_order_free(spark, sf001):
-    src = spark.read.parquet(os.path.join(sf001, "domain_feed.parquet"))
-    days = [r[0] for r in src.select("feed_date").distinct().orderBy("feed_date").limit(5).collect()]
-    subset = src.where(F.col("feed_date").isin(days))
-    want = sorted(tuple(r) for r in feed.latest_listing(subset).collect())
-    for order in (days, list(reversed(days))):
-        table = None
-        for d in order:
-            table = feed.merge_listing_day(table, subset.where(F.col("feed_date") == d))
-        assert sorted(tuple(r) for r in table.collect()) == want
-
 
 def test_lookup_refresh_counts(spark, sf001, scratch):
     got = {r["table_name"]: r["row_count"]
@@ -299,27 +288,3 @@ def test_hot_key_join_equals_plain_join(spark, how):
     assert spark_rows(got.select("key", "n", "v")) == spark_rows(want.select("key", "n", "v"))
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "Union" in plan
-
-
-def test_history_merged_day_by_day_equals_batch(spark, sf001):
-    src = spark.read.parquet(os.path.join(sf001, "domain_feed.parquet"))
-    days = [r[0] for r in src.select("feed_date").distinct().orderBy("feed_date").limit(6).collect()]
-    subset = src.where(F.col("feed_date").isin(days))
-    want = sorted(tuple(r) for r in feed.listing_history(subset).collect())
-    history = None
-    for d in days:
-        history = feed.merge_history_day(history, subset.where(F.col("feed_date") == d))
-    got = sorted(tuple(r) for r in history.select("name", "valid_from", "valid_to", "ns", "ip",
-                                                  "is_current").collect())
-    assert got == want
-
-
-def test_listing_upsert_rerun_is_a_no_op(spark, sf001):
-    src = spark.read.parquet(os.path.join(sf001, "domain_feed.parquet"))
-    days = [r[0] for r in src.select("feed_date").distinct().orderBy("feed_date").limit(3).collect()]
-    table, merged = None, None
-    for d in days + [days[1]]:
-        table, merged = feed.upsert_listing_day(table, merged, src, d)
-    want = feed.latest_listing(src.where(F.col("feed_date").isin(days)))
-    assert sorted(tuple(r) for r in table.collect()) == sorted(tuple(r) for r in want.collect())
-    assert sorted(r[0] for r in merged.collect()) == sorted(days)
