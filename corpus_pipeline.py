@@ -21,22 +21,28 @@ MIN_QUALITY = 0.7
 MIN_LANGUAGE = 0.4
 
 
+def _with_row(docs: DataFrame) -> DataFrame:
+    """The columns that models read, beside the whole row as one column, so
+    that no other column can clash with a result's name."""
+    return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), "text", "n_chars")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that the quality model, learned from ``labels``, accepts."""
     labels = (read_table(spark, base, "labels").where("quality is not null")
               .groupBy("doc_id").agg((F.avg("quality") >= 0.5).cast("int").alias("label")))
     model = quality_model.fit_quality_model(
-        docs.join(labels, "doc_id").select("doc_id", "text", "n_chars", "label"), metadata=("n_chars",))
-    scored = quality_model.score_quality(docs, model, keep=tuple(docs.columns))
-    return scored.where(F.col("score") >= MIN_QUALITY).select(*docs.columns)
+        docs.select("doc_id", "text", "n_chars").join(labels, "doc_id"), metadata=("n_chars",))
+    scored = quality_model.score_quality(_with_row(docs), model, keep=("row",))
+    return scored.where(F.col("score") >= MIN_QUALITY).select("row.*")
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents in a language that the byte network recognises; text without
     letters, or that reads like no single language, goes."""
     net = language_net.fit_language_net(docs.select("doc_id", "text", "lang"))
-    found = language_net.identify_language(docs, net, keep=tuple(docs.columns))
-    return found.where((F.col("lang_pred") != language_net.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE)).select(*docs.columns)
+    found = language_net.identify_language(_with_row(docs), net, keep=("row",))
+    return found.where((F.col("lang_pred") != language_net.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE)).select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

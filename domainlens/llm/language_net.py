@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from domainlens.llm.textbatch import LOWER, Texts, text_slices
 
@@ -183,7 +184,8 @@ def identify_language(docs: DataFrame, net: LanguageNet, keep: tuple[str, ...] =
             yield pa.record_batch([*[batch.column(k) for k in keep], pa.array(names[best], pa.string()),
                                    pa.array(np.clip(score, 0, 1))], names=[*keep, "lang_pred", "score"])
 
-    types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema)
+    schema = StructType([*docs.select(*keep).schema.fields, StructField("lang_pred", StringType()),
+                         StructField("score", DoubleType())])
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered")
     columns = [F.col(k) for k in dict.fromkeys([*keep, "text"])]
-    return docs.select(*columns, lettered).mapInArrow(label, f"{types}, lang_pred string, score double")
+    return docs.select(*columns, lettered).mapInArrow(label, schema)

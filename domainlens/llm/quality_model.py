@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from domainlens.llm.textbatch import Texts, text_slices
 
@@ -181,6 +182,6 @@ def score_quality(docs: DataFrame, model: QualityModel, keep: tuple[str, ...] =
             yield pa.record_batch([*[batch.column(k) for k in keep], pa.array(np.concatenate(scores), pa.float64())],
                                   names=[*keep, "score"])
 
-    types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema)
+    schema = StructType([*docs.select(*keep).schema.fields, StructField("score", DoubleType())])
     columns = dict.fromkeys([*keep, "text", *model.metadata])
-    return docs.select(*columns).mapInArrow(score, f"{types}, score double")
+    return docs.select(*columns).mapInArrow(score, schema)
