@@ -18,7 +18,7 @@ from domainlens.llm.textbatch import store
 from domainlens.session import bounded_broadcast, read_table
 
 MIN_QUALITY = 0.7
-MIN_LANGUAGE = 0.4
+MIN_LANGUAGE = 0.3
 
 
 def _with_row(docs: DataFrame) -> DataFrame:
