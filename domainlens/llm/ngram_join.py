@@ -261,10 +261,12 @@ def join_similar(docs: DataFrame, size: int = 5, min_percent: int = 75) -> DataF
                  .dropDuplicates(["doc_id"]), "ngram-row-sets")
 
     # The rarest n-grams of each row; those of one row only come first in the
-    # order and need not move.
+    # order and need not move.  The rest are dealt by row before they are gathered:
+    # after the join each task holds a few n-grams of nearly every row, so lists
+    # made there would be rows times tasks.
     entries = rows.select("doc_id", "n", F.explode("grams").alias("gram"))
     common = entries.groupBy("gram").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
-    kept = (entries.join(common, "gram").groupBy("doc_id", "n")
+    kept = (entries.join(common, "gram").repartition("doc_id").groupBy("doc_id", "n")
             .agg(F.array_sort(F.collect_list(F.struct("df", "gram"))).alias("order")))
     spare = F.col("n") - F.ceil(F.col("n") * min_percent / 100) + 1 - (F.col("n") - F.size("order"))
     rare = kept.where(spare > 0).select("doc_id", F.explode(F.slice("order", 1, spare.cast("int"))).alias("g"))
