@@ -7,7 +7,7 @@ folder holding the stored Parquet tables.
 from __future__ import annotations
 
 from domainlens.plans import (ages, dns_reports, enrich, feed, ingest, lookups, networks, pages,
-                              verdicts)
+                              rechecks, verdicts)
 from domainlens.streaming import jobs as stream_jobs
 
 JOBS = {
@@ -33,6 +33,9 @@ JOBS = {
     "dns_latest_answers": dns_reports.dns_latest_answers,
     "dns_failure_rates": dns_reports.dns_failure_rates,
     "dns_question_plan": dns_reports.dns_question_plan,
+    "dns_answer_changes": rechecks.dns_answer_changes,
+    "mail_provider_moves": rechecks.mail_provider_moves,
+    "dns_unanswered_questions": rechecks.dns_unanswered_questions,
     "feed_attach_profile": dns_reports.feed_attach_profile,
     "dns_a_records": dns_reports.dns_a_records,
     "dns_ns_records": dns_reports.dns_ns_records,

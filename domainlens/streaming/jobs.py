@@ -85,7 +85,9 @@ def dns_stream_failure_windows(spark: SparkSession, base: str, work: str | None
     successful ones; failures are the difference."""
     work = _work(spark, work, "dns-failure-windows")
     answers = runner.stream_table(spark, base, "dns_answers")
-    hour = F.date_trunc("hour", "resolved_at").cast("timestamp_ntz").alias("window_start")
+    # Plain subtraction: date_trunc would pass through the session's time zone.
+    hour = F.expr("resolved_at - make_dt_interval(0, 0, minute(resolved_at), extract(second from resolved_at))"
+                  ).alias("window_start")
     key = ["qname", "rtype", "resolved_at"]
     alls = (answers.dropDuplicates(key).groupBy(hour, "rtype")
             .agg(F.count(F.lit(1)).alias("lookups")))
