@@ -21,6 +21,7 @@ JOBS = {
     "listing_history": feed.feed_listing_history,
     "new_domains_by_tld_day": feed.new_domains_by_tld_day,
     "load_counts": feed.load_counts,
+    "contact_portfolios": feed.contact_portfolios,
     "shared_address_clusters": feed.shared_address_clusters,
     "resolution_coverage": feed.resolution_coverage,
     "feed_row_quarantine": feed.feed_row_quarantine,
@@ -92,6 +93,7 @@ JOBS = {
     "publish_serving_table": ingest.publish_serving_table,
     "decision_flag": verdicts.decision_flag,
     "mail_block_reasons": verdicts.mail_block_reasons,
+    "parking_evidence": verdicts.parking_evidence,
     "mail_provider_share": networks.mail_provider_share,
     "ns_provider_share": networks.ns_provider_share,
     "spf_include_providers": networks.spf_include_providers,

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from domainlens.functions.ipv4 import ipv4_to_int as ipv4_value
-from domainlens.functions.names import last_label, normalize_name, usable_name
+from domainlens.functions.names import host_of_entry, last_label, normalize_name, usable_name
 from domainlens.operators.joins import nulls_last_key
 from domainlens.operators.suffix import split_hosts
 from domainlens.session import job_dir, materialize, path_exists, read_table
@@ -263,3 +263,20 @@ def approx_top_addresses(spark: SparkSession, base: str, k: int = 20) -> DataFra
     counts = (_feed(spark, base).where(F.col("ip").isNotNull())
               .groupBy("ip").agg(F.count(F.lit(1)).alias("rows_estimate")))
     return counts.orderBy(F.col("rows_estimate").desc(), F.col("ip")).limit(k)
+
+
+def contact_portfolios(spark: SparkSession, base: str) -> DataFrame:
+    """Per contact address of the feed: how many different names it lists, how
+    many of them a threat list names as hosts, and the first and last day.  Names
+    are counted per contact and name first, so a contact of very many listings (a
+    privacy service) is spread over all tasks."""
+    contact = F.lower(F.trim("email"))
+    names = (read_table(spark, base, "domain_feed")
+             .select(contact.alias("contact"), normalize_name("domain").alias("name"), "feed_date")
+             .where((F.col("contact") != "") & (F.col("name") != ""))
+             .groupBy("contact", "name").agg(F.min("feed_date").alias("first"), F.max("feed_date").alias("last")))
+    threats = (read_table(spark, base, "threat_hosts").select(host_of_entry("full_domain").alias("name")).distinct()
+               .withColumn("listed", F.lit(True)))
+    return (names.join(threats, "name", "left").groupBy("contact")
+            .agg(F.count(F.lit(1)).alias("domains"), F.count("listed").alias("threat_domains"),
+                 F.min("first").cast("date").alias("first_listed"), F.max("last").cast("date").alias("last_listed")))

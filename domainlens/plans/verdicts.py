@@ -9,6 +9,8 @@ from domainlens.operators import flags
 from domainlens.operators.lookups import threat_flags
 from domainlens.plans.enrich import enrich
 from domainlens.plans.profile import clean_profile_and_latest
+from domainlens.operators.web import parked_class
+from domainlens.plans.dns_reports import parked_flag_clean
 from domainlens.session import read_table, run_date_after
 
 VERDICT_COLUMNS = ["domain", "mx_status_flag", "is_spf_block", "is_parked", "is_malware",
@@ -57,3 +59,13 @@ def block_reasons(df: DataFrame) -> DataFrame:
 def mail_block_reasons(spark: SparkSession, base: str) -> DataFrame:
     """Every reason that blocks mail to each blocked resolved domain."""
     return block_reasons(verdict_rows(spark, base))
+
+
+def parking_evidence(spark: SparkSession, base: str) -> DataFrame:
+    """For every domain that was both resolved and crawled: whether its DNS
+    answers and whether its latest home page say that it is parked."""
+    pages = (read_table(spark, base, "http_responses").where("error_kind is null")
+             .select("domain", "fetched_at", "fetch_id", (parked_class() != "Not Parked").alias("parked"))
+             .groupBy("domain").agg(F.max_by("parked", F.struct("fetched_at", "fetch_id")).alias("page_parked")))
+    return (parked_flag_clean(spark, base).withColumnRenamed("is_parked", "dns_parked").join(pages, "domain")
+            .select("domain", "dns_parked", "page_parked"))
