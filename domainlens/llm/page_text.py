@@ -44,6 +44,9 @@ OTHER = ("nav menu header footer aside sidebar form ad ads advert advertisement
          "comment comments reply share social related promo popup modal newsletter subscribe login breadcrumb "
          "pagination button select dialog widget sponsor disclaimer navigation complementary contentinfo").split()
 _MAIN, _OTHER = set(MAIN), set(OTHER)
+# Elements that hold text in every part of a page, so they say nothing about the part.
+TEXT_PATHS = [x.split() for x in ("p", "div", "h1", "h2", "h3", "ul li", "ol li", "table tr td", "table tr th", "dl dd", "pre",
+                                  "blockquote", "blockquote p", "figure figcaption", "section p", "div p")]
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -201,20 +204,34 @@ def _article_probability(w: dict[str, np.ndarray], x, real, ahead=None, behind=N
 def _elsewhere(page: list[tuple[Block, int]], spare: list[str], rng) -> list[tuple[tuple[str, ...], str, int]]:
     """The blocks of a page in other containers: one more name for the
     article (or, at times, none), others for the parts around it, and a few
-    passages of other pages as such parts."""
+    passages of other pages as such parts or as more of the article.  Many blocks
+    get another text element, and some only a few of their words, so that neither
+    a list nor a short line gives a part away."""
     main = [rng.choice(MAIN)] if rng.random() < 0.8 else []
-    wrap = ["div", "section", "body"][:rng.integers(1, 4)]
+    wrap = ["html", "body", "div", "section"][rng.integers(0, 2):rng.integers(2, 5)]
+    inside = lambda: TEXT_PATHS[rng.integers(0, len(TEXT_PATHS))]
+
+    def passage() -> str:
+        text = spare[rng.integers(0, len(spare))]
+        return " ".join(text.split()[:rng.integers(1, 12)]) if rng.random() < 0.4 else text
+
+    def placed(parts: list[str], text: str, links: str, label: int):
+        return (*wrap, *parts, *inside(), links, f"size {len(text).bit_length() // 2}"), text, label
+
     out = []
     for block, label in page:
-        path = [n for n in block.path if n not in _MAIN and n not in _OTHER]
         inner = main if label else [rng.choice(OTHER)]
-        out.append(((*wrap, *inner, *path), block.text, label))
+        if rng.random() < 0.5:
+            out.append(placed(inner, passage() if label and rng.random() < 0.3 else block.text, block.path[-2], label))
+        else:
+            path = [n for n in block.path if n not in _MAIN and n not in _OTHER]
+            out.append(((*wrap, *inner, *path), block.text, label))
     for _ in range(rng.integers(1, 7)):
         at = rng.integers(0, len(out) + 1)
         around = main if rng.random() < 0.5 else []
-        for text in (spare[k] for k in rng.integers(0, len(spare), rng.integers(1, 3))):
-            out.insert(at, ((*wrap, *around, rng.choice(OTHER), rng.choice(["p", "div", "li"]), "links 0",
-                             f"size {len(text).bit_length() // 2}"), text, 0))
+        part, links = rng.choice(OTHER), f"links {rng.choice([0, 0, 3])}"
+        for _ in range(rng.integers(1, 4)):
+            out.insert(at, placed([*around, part], passage(), links, 0))
     return out
 
 

@@ -145,6 +145,31 @@ def test_page_text(spark):
     assert got[3] == "\n".join(["T"] + ["Some long paragraph & more text, number 3. Next"] * 3)
 
 
+# Pages made up for this test.  Text marked with a star belongs to the article.
+LAYOUTS = {
+    "sidebar": "<div class=header><a href=/>Home</a></div><div class=content><p>*A</p><p>*B</p></div>"
+               "<div class=sidebar><h3>Latest posts</h3><ul><li><a href=a>Ten tips for your garden</a></li></ul></div>",
+    "comments inside": "<main><article><p>*A</p><p>*B</p><section class=comments><h2>2 comments</h2>"
+                       "<div class=comment><p>Great news, I cross that bridge every day!</p></div></section></article></main>",
+    "notice and form": "<div class=cookie-notice><p>We use cookies to improve this site.</p></div><main><p>*A</p><p>*B</p></main>"
+                       "<form><label>Email</label><button>Sign up</button></form>",
+    "lists": "<nav><ul><li><a href=/>Home</a></li></ul></nav><article><p>*A</p><ul><li>*First item of the plan</li>"
+             "<li>*Second item</li></ul><blockquote>*We are glad.</blockquote><p>*B</p></article>",
+}
+
+
+def test_page_text_of_other_layouts(spark, sf001):
+    net = page_text.fit_page_net(spark.read.parquet(f"{sf001}/pages.parquet"))
+    long = {"*A": "*The council voted on Tuesday to widen the bridge over the river.",
+            "*B": "*Work begins in spring and should take about nine months, the mayor said."}
+    for name, body in LAYOUTS.items():
+        for short, text in long.items():
+            body = body.replace(short, text)
+        blocks = page_text.page_blocks(f"<html><body>{body}</body></html>")
+        kept = page_text.label_blocks(net, [[b._replace(text=b.text.lstrip("*")) for b in blocks]])[0]
+        assert kept.tolist() == [b.text.startswith("*") for b in blocks], name
+
+
 def test_stages_keep_columns_and_take_empty_tables(spark, docs, scratch):
     spark.createDataFrame([(5, 1, 0), (11, 0, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
     for table in (docs, docs.limit(0)):
