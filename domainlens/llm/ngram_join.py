@@ -12,7 +12,8 @@ matrix with its transpose.  Most of it is never formed:
     smallest row of each n-gram, never as pairs.
 4.  Each such neighbourhood multiplies its part of the matrix, again in blocks, and
     compares the overlap counts with the exact bound.  A large one is cut into
-    square tiles, so no task holds more than ``TILE_GRAMS`` n-grams twice.
+    square tiles, whose sides have about ``TILE_GRAMS`` n-grams and ``TILE_ROWS``
+    rows at most: a hundred thousand short notices are many tiles, not one matrix.
 
 Nothing is sampled or capped: every pair that reaches the similarity is found.
 """
@@ -33,6 +34,7 @@ from domainlens.session import bounded_broadcast
 BLOCK_GRAMS = 1 << 22
 FLUSH_GRAMS = 1 << 21
 TILE_GRAMS = 1 << 20
+TILE_ROWS = 1 << 11
 DENSE_ROWS = 12  # n-grams of more rows than this are multiplied as a dense block
 _U64 = np.uint64
 
@@ -276,7 +278,8 @@ def join_similar(docs: DataFrame, size: int = 5, min_percent: int = 75) -> DataF
 
     members = rows.join(hoods.withColumnRenamed("node", "doc_id"), "doc_id")
     tiles = members.groupBy("component").agg(
-        F.ceil(F.sum("n") / F.lit(TILE_GRAMS)).cast("int").alias("tiles"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
+        F.greatest(F.ceil(F.sum("n") / TILE_GRAMS), F.ceil(F.count("n") / TILE_ROWS)).cast("int").alias("tiles"),
+        F.count("n").alias("rows")).where("rows > 1")
     side = F.pmod(F.xxhash64("doc_id"), F.col("tiles")).cast("int")
     placed = (members.join(tiles, "component").withColumn("side", side)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))

@@ -58,6 +58,17 @@ def test_similar_documents_equal_brute_force(docs, texts):
     assert got == {k: (len(s), label[k]) for k, s in enumerate(sets)}
 
 
+def test_large_neighbourhoods_in_tiles_find_the_same_links(spark, monkeypatch):
+    """Short notices that differ in their last word or in their first."""
+    words = prose(30, 24)
+    notices = [" ".join([*words, f"end{k}"]) for k in range(40)] + [" ".join([f"start{k}", *words]) for k in range(20)]
+    table = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    whole = sorted(ngram_join.join_similar(table).collect())
+    monkeypatch.setattr(ngram_join, "TILE_ROWS", 9)
+    assert sorted(ngram_join.join_similar(table).collect()) == whole
+    assert {(r["component_id"], r["n_links"]) for r in whole} == {(0, 59)}
+
+
 def test_overlaps_of_rare_and_common_grams():
     rng = np.random.default_rng(0)
     sets = [np.unique(rng.integers(0, 60, 40)) for _ in range(30)]
