@@ -20,6 +20,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from domainlens.operators.joins import hot_key_join
+from domainlens.session import materialize
+
 
 def split_hosts(hosts: DataFrame, host_col: str, rules: DataFrame) -> DataFrame:
     """For the distinct non-empty values of ``host_col`` return
@@ -82,15 +85,16 @@ def add_public_suffixes(df: DataFrame, key: str, hosts: dict[str, tuple[str, str
     names.  The hosts of all columns are split together (one distinct set),
     joined once as ``(key, column, host)`` triples and folded back per
     ``key``, which must identify the host values (e.g. one domain's
-    exchangers).  NULL hosts give NULL, unmatched or empty ones ''."""
-    triples = (df.select(key, F.explode(F.array(*[
+    exchangers).  NULL hosts give NULL, unmatched or empty ones ''.  The triples
+    are stored, as three steps read them; a host that millions of rows name
+    (a large mail provider's exchanger) joins in place."""
+    triples = materialize(df.select(key, F.explode(F.array(*[
         F.struct(F.lit(c).alias("kind"), F.col(c).alias("host")) for c in hosts])).alias("t"))
         .select(key, "t.kind", "t.host")
         .where(F.col("host").isNotNull()))
     parts = split_hosts(triples, "host", rules).select(
-        F.col("host").alias("_psl_host"), F.col("suffix").alias("_psl_suffix"),
-        F.col("registered_domain").alias("_psl_domain"))
-    joined = triples.join(parts, triples["host"] == parts["_psl_host"], "left")
+        "host", F.col("suffix").alias("_psl_suffix"), F.col("registered_domain").alias("_psl_domain"))
+    joined = hot_key_join(triples, parts, "host", "left")
     aggs = []
     for c, (sfx, dom) in hosts.items():
         hit = F.col("kind") == c

@@ -68,8 +68,11 @@ def profile_rows(rows: DataFrame, latest: DataFrame, rules: DataFrame,
     if variant not in VARIANTS:
         raise ValueError(f"unknown variant {variant!r}")
     # The wide rows feed three branches (the rows themselves, their hosts'
-    # suffixes and their reverse-name keys): materialize them once.
-    wide = materialize(rows.select("*", *[c.alias(n) for n, c in _columns(variant).items()]))
+    # suffixes and their reverse-name keys): materialize them once, without the
+    # lookups that their text columns were made from.
+    kept = [c for c in rows.columns if not c.startswith("lk_")]
+    wide = materialize(rows.select(*kept, dns.is_ok("", "A").alias("a_ok"),
+                                   *[c.alias(n) for n, c in _columns(variant).items()]))
     # Public suffixes of the domain and of both first exchangers, on a narrow
     # frame with one row per domain.
     hosts = add_public_suffixes(
@@ -86,7 +89,7 @@ def profile_rows(rows: DataFrame, latest: DataFrame, rules: DataFrame,
     })
     out = out.join(hosts, "domain", "left")
     derived = {
-        "ptr": F.when(~dns.is_ok("", "A"), F.lit("None")).otherwise(F.col("ptr_found")),
+        "ptr": F.when(~F.col("a_ok"), F.lit("None")).otherwise(F.col("ptr_found")),
         "www_ptr": F.when(F.col("www") == "None", F.lit("None")).otherwise(F.col("www_ptr_found")),
         "mail_ptr": F.when(F.col("mail_a") == "None", F.lit("None")).otherwise(F.col("mail_ptr_found")),
         "refresh_date": F.col("refreshed_at").cast("timestamp_ntz"),

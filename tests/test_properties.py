@@ -4,6 +4,7 @@ their stated laws, or exact round trips."""
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import math
 import os
 import random
@@ -13,7 +14,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from domainlens.operators import joins
+from domainlens.operators import joins, suffix
 from domainlens.plans import ages, dns_reports, feed, ingest, lookups, networks
 from domainlens.streaming import jobs as stream_jobs
 
@@ -288,3 +289,15 @@ def test_hot_key_join_equals_plain_join(spark, how):
     assert spark_rows(got.select("key", "n", "v")) == spark_rows(want.select("key", "n", "v"))
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "Union" in plan
+
+
+def test_hosts_that_many_domains_share_split_alike(spark, monkeypatch):
+    """With a hot key from three rows on, every host still gets its parts."""
+    monkeypatch.setattr(suffix, "hot_key_join", functools.partial(joins.hot_key_join, hot_rows=3))
+    hosts = ["mx.mail.example.com"] * 5 + ["a.b.co.uk", "unknown", "", None]
+    rows = spark.createDataFrame([(f"d{k}", h) for k, h in enumerate(hosts)], "domain string, host string")
+    rules = spark.createDataFrame([("com", "exact"), ("co.uk", "exact")], "rule string, kind string")
+    got = suffix.add_public_suffixes(rows, "domain", {"host": ("suffix", "owner")}, rules).collect()
+    want = {"mx.mail.example.com": ("com", "example.com"), "a.b.co.uk": ("co.uk", "b.co.uk"), "unknown": ("", ""),
+            "": ("", ""), None: (None, None)}
+    assert len(got) == len(hosts) and all((r["suffix"], r["owner"]) == want[r["host"]] for r in got)
