@@ -248,7 +248,8 @@ def join_similar(docs: DataFrame, size: int = 5, min_percent: int = 75) -> DataF
 
     Two documents link when 100 times the intersection of their sets of
     ``size``-word n-grams is at least ``min_percent`` times the union.  NULL and
-    wordless texts have no n-gram and link with nothing, not even each other."""
+    wordless texts have no n-gram and link with nothing, not even each other.
+    Equal rows are one document; different texts need different doc_ids."""
     spark, docs = docs.sparkSession, docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sets = store(_set_table(docs, size), "ngram-sets")
     full = sets.where("n > 0")

@@ -148,7 +148,8 @@ def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def write_tokens(docs: DataFrame, tokenizer: str, path: str) -> None:
     """Encode every text of ``docs`` (doc_id, text) with the tokenizer file and
     store the ids under ``path``, a folder that doesn't exist yet.  Repeated
-    rows are stored as often as they occur; an empty table gives no blocks."""
+    rows are stored as often as they occur; an empty table gives no blocks.  A row
+    without doc_id has no place in the order and is left out."""
     spark = docs.sparkSession
     texts = store(encode_texts(docs, tokenizer), "token-ids")
     counts = (texts.select("n", "ids").mapInArrow(_count_ids, "id long, count long")
