@@ -1,10 +1,14 @@
 """Finding licence notices in texts.
 
-A notice is a line, or a paragraph of several lines, whose words nearly equal a
-licence template: their sets of word pairs have a Dice coefficient of at least
-``min_dice``.  Two sets of sizes a and b can't reach d unless the smaller is at
-least d / (2 - d) times the larger, so a line is compared only with the templates
-of admissible size, which an equality join on the size finds.
+A notice is a run of words, on one line or over several, that nearly equals a licence
+template.  Words are compared in neighbouring pairs: a run that has c of a template's t
+different pairs, and n other pairs, is 2c / (c + n + t) like it (the Dice coefficient),
+which has to be ``min_dice`` at least.
+
+A further template pair at either end never makes a run less like the template, and
+another pair there always does.  So the best runs begin and end where unbroken stretches
+of template pairs do, and only these are compared.  As n is at most t (2 / min_dice - 2),
+a run has no more gaps than that.
 """
 
 from __future__ import annotations
@@ -46,10 +50,12 @@ TEMPLATES = [
                 "rights to this work."),
 ]
 
+RUN = "struct<away: double, first: int, last: int, licence: string>"
+
 
 def word_list(text: Column) -> Column:
     """Lower-case words: runs of letters and digits of any script."""
-    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+    return F.split(F.lower(F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))), " ")
 
 
 def word_pairs(words: Column) -> Column:
@@ -58,30 +64,75 @@ def word_pairs(words: Column) -> Column:
                                        lambda a, b: F.concat_ws(" ", a, b)))
 
 
+def _runs(near: Column, min_dice: float) -> Column:
+    """All runs of words that are like one template: how far ``away`` they are,
+    their first and last word and the licence."""
+    hits = near["hits"]
+
+    def run(first: Column, last: Column) -> Column:
+        n_hits = last["nth"] - first["nth"] + 1
+        others = last["at"] - first["at"] + 1 - n_hits
+        away = lambda own: -2 * own / (own + others + near["size"])
+        # Counting different pairs takes longest, so it is left to runs that could be near enough.
+        return F.struct(F.when(away(F.least(n_hits, near["size"])) <= -min_dice,
+                               away(F.size(F.array_distinct(F.slice(hits["pair"], first["nth"] + 1, n_hits))))).alias("away"),
+                        first["at"].alias("first"), (last["at"] + 1).alias("last"), near["licence"].alias("licence"))
+
+    starts = F.filter(hits, lambda h: F.coalesce(F.get(hits, h["nth"] - 1)["at"] < h["at"] - 1, F.lit(True)))
+    ends = F.filter(hits, lambda h: F.coalesce(F.get(hits, h["nth"] + 1)["at"] > h["at"] + 1, F.lit(True)))
+    gaps = F.floor(near["size"] * F.lit(2 / min_dice - 2) + 1e-9).cast("int")
+    # Bound once as an element, the ends are not looked for again at every start.
+    runs = F.flatten(F.transform(F.array(ends), lambda ends: F.flatten(F.transform(
+        starts, lambda first, k: F.transform(F.slice(ends, k + 1, gaps + 1), lambda last: run(first, last))))))
+    return F.filter(runs, lambda r: r["away"] <= -min_dice)
+
+
+def _apart(runs: Column) -> Column:
+    """Runs in groups that share no word, in the order of the text."""
+    def add(groups: Column, r: Column) -> Column:
+        last = F.get(groups, F.size(groups) - 1)
+        return F.when(r["first"] <= F.array_max(last["last"]), F.concat(
+            F.slice(groups, 1, F.size(groups) - 1), F.array(F.concat(last, F.array(r))))
+        ).otherwise(F.concat(groups, F.array(F.array(r))))
+
+    return F.aggregate(F.array_sort(runs, lambda a, b: a["first"] - b["first"]), F.array().cast(f"array<array<{RUN}>>"), add)
+
+
+def _best(runs: Column) -> Column:
+    """The nearest run, then the nearest of those that share no word with it, and so on."""
+    def add(kept: Column, r: Column) -> Column:
+        return F.when(F.exists(kept, lambda k: (r["first"] <= k["last"]) & (k["first"] <= r["last"])),
+                      kept).otherwise(F.concat(kept, F.array(r)))
+
+    return F.aggregate(F.array_sort(runs), F.array().cast(f"array<{RUN}>"), add)
+
+
 def find_licences(docs: DataFrame, templates: list[tuple[str, str]] | None = None,
                   min_dice: float = 0.8) -> DataFrame:
     """One row for each different notice of a document: ``doc_id``, ``notice``
-    (the text as it stands), ``licence`` and ``dice``; of equally near templates
-    the first by name.  NULL and empty texts have none, repeated rows repeat
-    theirs, and texts of any length are read whole."""
-    spark, ratio = docs.sparkSession, min_dice / (2 - min_dice)
-    known = (spark.createDataFrame(templates or TEMPLATES, "licence string, template string")
-             .withColumn("wanted", word_pairs(word_list(F.col("template")))).where(F.size("wanted") > 0)
-             .withColumn("pairs", F.explode(F.sequence(
-                 F.ceil(F.size("wanted") * F.lit(ratio) - 1e-9), F.floor(F.size("wanted") / F.lit(ratio) + 1e-9))))
-             .groupBy("pairs").agg(F.collect_list(F.struct("licence", "wanted")).alias("near")))  # a row a size
-    sizes = known.agg(F.max("pairs")).first()[0]
-    text = F.regexp_replace("text", "\r\n?", "\n")
-    parts = (docs.select("doc_id", F.explode(F.array_distinct(F.concat(
-                 F.split(text, "\n"), F.when(text.contains("\n\n"), F.split(text, r"\n\s*\n")).otherwise(F.array())))).alias("notice"))
-             .withColumn("words", word_list(F.col("notice")))
-             # Repeated pairs can only lower the size, so long parts stay in by their words.
-             .where(F.size("words") >= 2))
-    sized = (parts.withColumn("found", word_pairs(F.col("words"))).drop("words")
-             .withColumn("pairs", F.size("found").cast("long")).where(F.col("pairs") <= sizes))
-    scored = sized.join(F.broadcast(known), "pairs").select("doc_id", "notice", F.transform("near", lambda t: F.struct(
-        (-2 * F.size(F.array_intersect("found", t["wanted"])) / (F.col("pairs") + F.size(t["wanted"]))).alias("away"),
-        t["licence"].alias("licence"))).alias("all"))
-    best = scored.select("doc_id", F.trim("notice").alias("notice"), F.array_min("all").alias("best"))
-    return best.where(F.col("best.away") <= -min_dice).select(
-        "doc_id", "notice", F.col("best.licence").alias("licence"), (-F.col("best.away")).alias("dice"))
+    (the text as it stands, from its first word), ``licence`` and ``dice``; of
+    equally near templates the first by name.  NULL and empty texts have none,
+    repeated rows repeat theirs, and texts of any length are read whole."""
+    known = (docs.sparkSession.createDataFrame(templates or TEMPLATES, "licence string, template string")
+             .select("licence", word_pairs(word_list(F.col("template"))).alias("wanted")).where(F.size("wanted") > 0).collect())
+    all_pairs = sorted({pair for t in known for pair in t["wanted"]})
+    listed = F.array(*[F.struct(F.lit(t["licence"]).alias("licence"), F.lit(t["wanted"]).alias("wanted")) for t in known])
+    least = min_dice / (2 - min_dice)  # the part of a template's pairs that any near run has
+
+    words = docs.select("doc_id", "text", word_list(F.col("text")).alias("words"))
+    hits = words.select("doc_id", "text", F.filter(F.transform("words", lambda w, k: F.struct(
+        k.alias("at"), F.concat_ws(" ", w, F.get("words", k + 1)).alias("pair"))), lambda h: h["pair"].isin(all_pairs)).alias("hits"))
+    near = hits.select("doc_id", "text", F.transform(
+        F.filter(listed, lambda t: F.size(F.array_intersect(F.col("hits.pair"), t["wanted"])) >= F.size(t["wanted"]) * F.lit(least) - 1e-9),
+        lambda t: F.struct(t["licence"].alias("licence"), F.size(t["wanted"]).alias("size"), F.transform(
+            F.filter("hits", lambda h: F.array_contains(t["wanted"], h["pair"])),
+            lambda h, k: F.struct(h["at"].alias("at"), h["pair"].alias("pair"), k.alias("nth"))).alias("hits"))).alias("near"))
+    found = near.select("doc_id", "text", F.flatten(F.transform(_apart(F.flatten(F.transform(
+        "near", lambda t: _runs(t, min_dice)))), _best)).alias("found"))
+    # Every word with what stands between it and the next.
+    pieces = found.select("doc_id", "found", F.when(F.size("found") > 0, F.regexp_extract_all(
+        "text", F.lit(r"[\p{L}\p{N}]+[^\p{L}\p{N}]*"), F.lit(0))).alias("pieces"))
+    as_it_stands = lambda r: F.regexp_replace(F.array_join(F.slice(
+        "pieces", r["first"] + 1, r["last"] - r["first"] + 1), ""), r"\s[^\p{L}\p{N}]*$", "")
+    return pieces.select("doc_id", F.inline(F.array_distinct(F.transform("found", lambda r: F.struct(
+        as_it_stands(r).alias("notice"), r["licence"].alias("licence"), (-r["away"]).alias("dice"))))))

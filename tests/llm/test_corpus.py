@@ -146,6 +146,39 @@ def test_licence_notice(docs):
     assert [tuple(r) for r in licences.find_licences(docs).collect()] == [(10, "Released under the MIT License.", "MIT", 1.0)]
 
 
+def test_licence_notices_among_other_words(spark):
+    """Made-up lines around published notices."""
+    grant = next(t for _, t in licences.TEMPLATES if t.startswith("Permission is hereby granted")).split()
+    wrapped = "\n".join(" ".join(grant[k:k + 12]) for k in range(0, len(grant), 12))
+    rows = [(0, "Copyright (c) 2024 Example Ltd. Released under the MIT License. (Thanks!)"), (1, f"Some tool\n{wrapped}\nEnjoy"),
+            (2, "Code: released under\nthe MIT License. Texts: Licensed under CC BY-NC 4.0, pictures too.")]
+    got = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, got.collect())) == [
+        (0, "Released under the MIT License.", "MIT", 1.0), (1, wrapped, "MIT", 1.0),
+        (2, "Licensed under CC BY-NC 4.0,", "CC-BY-NC-4.0", 1.0), (2, "released under\nthe MIT License.", "MIT", 1.0)]
+
+
+def test_nearest_licence_notice_equals_brute_force(spark):
+    rng = random.Random(5)
+    templates = [("one", "a b c d e f g"), ("two", "c a b a d b e c f")]
+    rows = [(k, " ".join(rng.choices("abcdefgx", k=8)) + " " + " ".join(
+        w for w in rng.choice(templates)[1].split() for w in ([w] if rng.random() < 0.9 else [w, "x"])) + " a" * (k % 3)) for k in range(150)]
+    want = {}
+    for k, text in rows:
+        pairs = list(zip(text.split(), text.split()[1:]))
+        for _, t in templates:
+            known = set(zip(t.split(), t.split()[1:]))
+            for i in range(len(pairs)):
+                for j in range(i + 1, len(pairs) + 1):
+                    own = len(known & set(pairs[i:j]))
+                    dice = 2 * own / (own + sum(p not in known for p in pairs[i:j]) + len(known))
+                    if dice >= 0.8:
+                        want[k] = max(want.get(k, 0), dice)
+    got = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string"), templates)
+    assert {r["doc_id"]: r["d"] for r in got.groupBy("doc_id").agg(F.max("dice").alias("d")).collect()} == want
+    assert len(set(want.values())) > 3
+
+
 def test_page_text(spark):
     part = "<p>Some <b>long</b> paragraph &amp; more text, number {}.<br>Next</p>"
     page = "<nav><a href='/'>Home</a></nav><article><h1>T</h1>{}</article><footer>Imprint</footer>"
