@@ -158,6 +158,22 @@ def test_licence_notices_among_other_words(spark):
         (2, "Licensed under CC BY-NC 4.0,", "CC-BY-NC-4.0", 1.0), (2, "released under\nthe MIT License.", "MIT", 1.0)]
 
 
+def test_every_licence_of_a_notice(spark):
+    """Each published text is read whole and stands for all licences that have it, and for no other."""
+    known = {}
+    for name, text in licences.TEMPLATES:
+        known.setdefault(text, set()).add(name)
+    assert known[licences.REDISTRIBUTION] > {"BSD-2-Clause", "BSD-3-Clause"}
+    texts = [*known, "This work is licensed under the GNU Lesser General Public License, version 2.1.", "Released under the BSD 2-Clause License.",
+             "This work is licensed under the GNU General Public License."]
+    want = [*known.values(), {"LGPL-2.1"}, {"BSD-2-Clause"}, {"GPL-1.0", "GPL-2.0", "GPL-3.0"}]
+    got = [set() for _ in texts]
+    for r in licences.find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        assert r["notice"] == texts[r["doc_id"]]
+        got[r["doc_id"]].add(r["licence"])
+    assert [(t, g) for t, g in zip(texts, got)] == list(zip(texts, want))
+
+
 def test_nearest_licence_notice_equals_brute_force(spark):
     rng = random.Random(5)
     templates = [("one", "a b c d e f g"), ("two", "c a b a d b e c f")]
