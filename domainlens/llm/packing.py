@@ -2,8 +2,8 @@
 
 Every document is tokenised whole.  What fills complete windows of ``SIZES[0]``
 tokens is cut off at once; the rest is routed to the tier of the smallest size
-that holds it.  A window opens with the longest rest there is, and its gap is
-filled from the shorter tiers, the last piece cut to fit.  Only the end of a task
+that holds it.  A window opens with the longest rest there is and has the size of
+its tier; its gap is filled from the shorter tiers, the last piece cut to fit.  Only the end of a task
 can't fill a window: it becomes windows of falling powers of two, so no window
 needs padding.  Windows of one size are dealt to step groups so that every group
 has about the same attention cost (the sum of squared piece lengths).
@@ -49,7 +49,7 @@ def _tier(piece: Piece) -> int:
 
 
 def fill_windows(pieces: list[Piece]) -> tuple[list[list[Piece]], list[Piece]]:
-    """Full windows of ``SIZES[0]`` ids, and the pieces that fill none."""
+    """Full windows, each of its longest piece's tier, and the pieces that fill none."""
     windows, tiers = [], [[] for _ in SIZES]
     for piece in pieces:
         while len(piece.ids) >= 4 * SIZES[0]:
@@ -58,7 +58,7 @@ def fill_windows(pieces: list[Piece]) -> tuple[list[list[Piece]], list[Piece]]:
         if piece.ids:
             tiers[_tier(piece)].append(piece)
     while any(tiers):
-        window, gap = [], SIZES[0]
+        window, gap = [], next(size for size, tier in zip(SIZES, tiers) if tier)
         while gap and any(tiers):
             fits = [t for t in tiers if t and len(t[-1].ids) <= 4 * gap]
             piece = (fits or [t for t in tiers[::-1] if t])[0].pop()
@@ -73,6 +73,12 @@ def fill_windows(pieces: list[Piece]) -> tuple[list[list[Piece]], list[Piece]]:
     return windows, []
 
 
+def by_size(windows: list[list[Piece]]) -> list[list[list[Piece]]]:
+    """The full windows, those of each size in a list of their own."""
+    sizes = [sum(len(p.ids) for p in w) // 4 for w in windows]
+    return [[w for w, n in zip(windows, sizes) if n == size] for size in SIZES]
+
+
 def split_tail(pieces: list[Piece]) -> list[list[Piece]]:
     """Windows of falling powers of two that hold exactly these pieces."""
     left, windows = sum(len(p.ids) for p in pieces) // 4, []
@@ -130,11 +136,12 @@ def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
                 held += len(ids) // 4
                 if held >= POOL_TOKENS:
                     windows, pool = fill_windows(pool)
-                    yield emit(windows)
+                    for some in filter(None, by_size(windows)):
+                        yield emit(some)
+                        sequence, group = sequence + len(some), group + len(some)
                     held = sum(len(p.ids) for p in pool) // 4
-                    sequence, group = sequence + len(windows), group + len(windows)
         windows, rest = fill_windows(pool)
-        for some in (windows, split_tail(rest)):
+        for some in (*by_size(windows), split_tail(rest)):
             if some:
                 yield emit(some)
                 sequence, group = sequence + len(some), group + len(some)

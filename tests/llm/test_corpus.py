@@ -110,6 +110,15 @@ def test_packing_places_every_id_once(docs, texts):
         assert all(zlib.crc32(ids[4 * p.start:4 * (p.start + p.length)]) == p.ids_crc32 for p in pieces.itertuples())
 
 
+def test_each_tier_fills_windows_of_its_size():
+    lengths = [9000, 3000, 1500, 1500, 1500, 700, 700, 600, 300, 300, 300, 200, 100]
+    windows, rest = packing.fill_windows([packing.Piece(k, 0, bytes(4 * n), n) for k, n in enumerate(lengths)])
+    sizes = [sum(len(p.ids) for p in w) // 4 for w in windows]
+    assert sizes == [min(s for s in packing.SIZES if 4 * s >= len(w[0].ids)) for w in windows]
+    assert {4096, 2048} <= set(sizes) and sum(sizes) + sum(len(p.ids) for p in rest) // 4 == sum(lengths)
+    assert sum(map(len, packing.by_size(windows))) == len(windows)
+
+
 def test_mixing_follows_the_rates(spark):
     many = spark.range(40_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 30_000, "a").alias("source"),
                                       F.lit("x").alias("copy"), F.lit(1).alias("row"))
