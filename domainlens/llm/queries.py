@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domainlens.llm import (imatch, language_net, licences, mixing, ngram_join, packing, page_text,
-                            quality_model, quality_rules, token_files)
+from domainlens.llm import (filter_audit, imatch, language_net, lexical_search, licences, merge_rounds, mixing, ngram_join,
+                            packing, page_text, quality_model, quality_rules, token_files)
 from domainlens.llm.ordered import beside_next, successors
 from domainlens.llm.textbatch import SLICE_BYTES, text_slices
 from domainlens.session import job_dir, read_table
@@ -121,3 +121,30 @@ def page_articles(spark: SparkSession, base: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents that nearly copy each other, by five-word shingles."""
     return ngram_join.join_similar(read_table(spark, base, "documents"))
+
+
+def document_round_trips(spark: SparkSession, base: str, tokenizers: str | None = None) -> DataFrame:
+    """Token count of every document and checksums of its ids and of the text
+    that they decode to."""
+    path = _tokenizer("word_bpe_49k.json", tokenizers)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = merge_rounds.merge_encoder(path)
+        for batch in batches:
+            found = [(len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(encoder.decode(ids).encode()).hexdigest())
+                     for ids in encoder.encode(batch.column("text").to_pylist())]
+            yield pa.record_batch([batch.column("doc_id"), *map(pa.array, zip(*found))],
+                                  names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return read_table(spark, base, "documents").select("doc_id", "text").mapInArrow(
+        rows, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def item_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by keywords."""
+    return lexical_search.search_documents(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, base: str) -> DataFrame:
+    """What five quality filters remove from each source, in all 120 orders."""
+    return filter_audit.audit_filters(read_table(spark, base, "documents"), read_table(spark, base, "labels"))
