@@ -53,7 +53,8 @@ def source_rates(docs: DataFrame, weights: dict[str | None, float] | None = None
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, power: float = 0.7,
                 size: float = 1.0, seed: int = 17, copy_column: str | None = None) -> DataFrame:
     """The columns of ``docs``, each row as often as its source's rate has it,
-    in random order; ``copy_column`` numbers a document's copies from 1.
+    in random order; ``copy_column`` numbers a document's copies from 1, in place of
+    any column of that name.
 
     A NULL source is a source of its own.  Rows with the same doc_id get the
     same number of copies.  All columns pass through, whatever their names."""
@@ -68,4 +69,4 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
               .withColumn("place", F.xxhash64("row.doc_id", "copy", F.lit(seed + 1)))
               .repartition("place").sortWithinPartitions("place"))
     extra = [F.col("copy").alias(copy_column)] if copy_column else []
-    return spread.select(*[F.col("row")[c].alias(c) for c in docs.columns], *extra)
+    return spread.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != copy_column], *extra)

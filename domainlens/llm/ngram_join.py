@@ -32,9 +32,10 @@ from domainlens.operators.components import link_components
 from domainlens.session import bounded_broadcast
 
 BLOCK_GRAMS = 1 << 22
-FLUSH_GRAMS = 1 << 21
+FLUSH_GRAMS = 1 << 18
 TILE_GRAMS = 1 << 20
-TILE_ROWS = 1 << 11
+TILE_ROWS = 1 << 10
+SLICE_BYTES = 1 << 19
 DENSE_ROWS = 12  # n-grams of more rows than this are multiplied as a dense block
 _U64 = np.uint64
 
@@ -69,7 +70,7 @@ def _signatures(doc: np.ndarray, grams: np.ndarray, n: int) -> tuple[np.ndarray,
 def _set_table(docs: DataFrame, size: int) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for t in text_slices(batch.column("text"), lower=True):
+            for t in text_slices(batch.column("text"), lower=True, limit=SLICE_BYTES):
                 sizes, signs = _signatures(*gram_sets(t, size), len(t))
                 yield pa.record_batch([batch.column("doc_id").slice(t.first, len(t)), pa.array(sizes), pa.array(signs)],
                                       names=["doc_id", "n", "row"])
@@ -109,7 +110,7 @@ def _incidence(docs: DataFrame, size: int, blocks: int) -> DataFrame:
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, grams, sizes, held, known, seen = [], [], [], 0, 0, set()
         for batch in batches:
-            for t in text_slices(batch.column("text"), lower=True):
+            for t in text_slices(batch.column("text"), lower=True, limit=SLICE_BYTES):
                 doc, gram = gram_sets(t, size)
                 counts, signs = _signatures(doc, gram, len(t))
                 fresh = np.array([n > 0 and not (s in seen or seen.add(s)) for s, n in zip(signs.tolist(), counts)], bool)
@@ -175,7 +176,7 @@ def _sharing_rows(min_percent: int):
 def _row_grams(docs: DataFrame, size: int) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for t in text_slices(batch.column("text"), lower=True):
+            for t in text_slices(batch.column("text"), lower=True, limit=SLICE_BYTES):
                 doc, gram = gram_sets(t, size)
                 cuts = np.searchsorted(doc, np.arange(len(t) + 1))
                 offsets = pa.array(cuts, pa.int32())

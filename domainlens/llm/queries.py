@@ -69,7 +69,7 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
     docs = read_table(spark, base, "documents")
     labels = (read_table(spark, base, "labels").where(~held_out() & F.col("quality").isNotNull())
               .groupBy("doc_id").agg((F.avg("quality") >= 0.5).cast("int").alias("label")))
-    model = quality_model.fit_quality_model(docs.join(labels, "doc_id").select("doc_id", "text", "n_chars", "label"),
+    model = quality_model.fit_quality_model(docs.select("doc_id", "text", "n_chars").join(labels, "doc_id"),
                                             metadata=("n_chars",))
     return quality_model.score_quality(docs, model).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted"))

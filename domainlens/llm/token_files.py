@@ -30,9 +30,9 @@ from domainlens.llm.textbatch import store
 from domainlens.llm.tokens import encoder
 
 SCALE = 20
-LANES = 512
+LANES = 2048
 BLOCK_TOKENS = 1 << 19
-CHECKPOINT_STEPS = 256
+CHECKPOINT_STEPS = 64
 _LOW = np.uint64(1 << 31)
 _U64 = np.uint64
 
@@ -111,22 +111,28 @@ def decode_block(block: dict, table: FrequencyTable) -> np.ndarray:
 
 
 def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """``doc_id``, the token count and the compressed ids of every whole text
-    (NULL: empty)."""
+    """``doc_id``, the token count ``n`` and the compressed ``ids`` of every whole
+    text (NULL: empty).  The first row of a batch also has ``counts``: the ids that
+    occur in the batch, then how often each does, as 64-bit integers."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(tokenizer)
         for batch in batches:
-            sizes, packed = [], []
+            sizes, packed, total = [], [], np.zeros(1, np.int64)
             for text in batch.column("text"):
                 ids = np.frombuffer(words.encode(text.as_py()), "<u4")
                 sizes.append(len(ids))
                 # Low and high halves apart: the high half is nearly all zeros.
                 packed.append(pa.compress(np.ascontiguousarray(ids.view("<u2").reshape(-1, 2).T), "zstd", asbytes=True))
-            yield pa.record_batch([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(packed, pa.binary())],
-                                  names=["doc_id", "n", "ids"])
+                found = np.bincount(ids, minlength=len(total))
+                found[:len(total)] += total
+                total = found
+            used = np.flatnonzero(total)
+            counts = [np.concatenate([used, total[used]]).astype("<i8").tobytes(), *[None] * (len(sizes) - 1)][:len(sizes)]
+            yield pa.record_batch([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(packed, pa.binary()),
+                                   pa.array(counts, pa.binary())], names=["doc_id", "n", "ids", "counts"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        rows, "doc_id long, n long, ids binary")
+        rows, "doc_id long, n long, ids binary, counts binary")
 
 
 def _unpack(n: int, packed: bytes) -> np.ndarray:
@@ -135,14 +141,10 @@ def _unpack(n: int, packed: bytes) -> np.ndarray:
 
 
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(1, np.int64)
     for batch in batches:
-        for n, packed in zip(batch.column("n").to_pylist(), batch.column("ids").to_pylist()):
-            found = np.bincount(_unpack(n, packed), minlength=len(total))
-            found[:len(total)] += total
-            total = found
-    ids = np.flatnonzero(total)
-    yield pa.record_batch({"id": ids, "count": total[ids]})
+        for part in batch.column("counts").to_pylist():
+            ids, counts = np.frombuffer(part, "<i8").reshape(2, -1)
+            yield pa.record_batch({"id": ids, "count": counts})
 
 
 def write_tokens(docs: DataFrame, tokenizer: str, path: str) -> None:
@@ -152,7 +154,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str) -> None:
     without doc_id has no place in the order and is left out."""
     spark = docs.sparkSession
     texts = store(encode_texts(docs, tokenizer), "token-ids")
-    counts = (texts.select("n", "ids").mapInArrow(_count_ids, "id long, count long")
+    counts = (texts.select("counts").where("counts is not null").mapInArrow(_count_ids, "id long, count long")
               .groupBy("id").agg(F.sum("count").alias("count")).orderBy("id").toPandas())  # one row an id
     shares = shares_of(counts["count"].to_numpy())
     (spark.createDataFrame(counts.assign(share=shares), "id long, count long, share long")
@@ -184,7 +186,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str) -> None:
             yield block()
 
     tasks = max(texts.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    (texts.where("doc_id is not null").repartitionByRange(tasks, "doc_id").sortWithinPartitions("doc_id")
+    (texts.drop("counts").where("doc_id is not null").repartitionByRange(tasks, "doc_id").sortWithinPartitions("doc_id")
      .mapInArrow(blocks, "part long, block long, n_tokens long, crc32 long, doc_ids binary, sizes binary, "
                          "words binary, places binary, states binary")
      .write.option("compression", "none").parquet(f"{path}/blocks"))

@@ -36,7 +36,8 @@ class TextEncoder(dict):
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already fill the cores
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self._marks = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self._split = re.compile("(" + "|".join(map(re.escape, sorted(self._marks, key=len, reverse=True))) + ")").split
         self.drops_space = self.tokenizer.encode("a b", add_special_tokens=False).ids == [
             *self.tokenizer.encode("a", add_special_tokens=False).ids,
             *self.tokenizer.encode("b", add_special_tokens=False).ids]
@@ -62,10 +63,16 @@ class TextEncoder(dict):
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian 32-bit integers, closed by the
-        end id.  NULL counts as an empty text."""
+        end id.  NULL counts as an empty text; a special token in the text has
+        its own id."""
         if len(self) > CACHE_WORDS:
             self.clear()
-        return b"".join([*map(self.__getitem__, self._words(text or "")), _END])
+        text = text or ""
+        if any(mark in text for mark in self._marks):
+            words = [w for k, part in enumerate(self._split(text)) for w in ([part] if k % 2 else self._words(part))]
+        else:
+            words = self._words(text)
+        return b"".join([*map(self.__getitem__, words), _END])
 
 
 _encoders: dict[str, TextEncoder] = {}

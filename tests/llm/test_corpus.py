@@ -10,11 +10,11 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from domainlens.llm import (imatch, language_net, licences, mixing, ngram_join, packing, page_text, quality_model,
                             quality_rules, token_files)
-from domainlens.llm.tokens import encoder
 
 BYTES, WORDS = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "word_bpe_49k.json"))
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, row string, n int"
@@ -31,7 +31,7 @@ def texts():
     base = prose(1, 200)
     near = [*base[:60], "changed", *base[61:]]
     return [None, "", " \n ", "Hi.", "Hi.", " ".join(base), " ".join(near), " ".join(base).upper(), "3 4 5",
-            "\u4f60\u597d \U0001F600 caf\u00e9", "Intro.\nReleased under the MIT License.\nEnd.", "### $$$ " * 40,
+            "\u4f60\u597d \U0001F600 caf\u00e9 <|endoftext|> x<|endoftext|>y", "Intro.\nReleased under the MIT License.\nEnd.", "### $$$ " * 40,
             " ".join(prose(2, 30_000)), *[" ".join(prose(k, 60)) for k in range(3, 20)]]
 
 
@@ -80,9 +80,9 @@ def test_overlaps_of_rare_and_common_grams():
 def test_token_files_round_trip(spark, docs, texts, scratch):
     token_files.write_tokens(docs, BYTES, f"{scratch}/tokens")
     rows = token_files.read_tokens(spark, f"{scratch}/tokens").orderBy("doc_id").collect()
-    at = 0
+    at, plain = 0, Tokenizer.from_file(BYTES)
     for row, text in zip(rows, texts, strict=True):
-        want = [*encoder(BYTES).tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+        want = [*plain.encode(text or "", add_special_tokens=False).ids, 2]
         assert (row["start"], np.frombuffer(row["ids"], "<u4").tolist()) == (at, want)
         at += len(want)
 
@@ -100,12 +100,12 @@ def test_block_parts_decode_alone_and_damage_shows():
 
 
 def test_packing_places_every_id_once(docs, texts):
-    rows = packing.pack_documents(docs, WORDS).toPandas()
+    rows, plain = packing.pack_documents(docs, WORDS).toPandas(), Tokenizer.from_file(WORDS)
     windows = rows.sort_values(["sequence_id", "offset"]).groupby("sequence_id")
     assert (windows["length"].sum() == windows["window"].first()).all()
     assert windows["window"].first().map(lambda n: n & (n - 1) == 0 and n <= 4096).all()
     for doc_id, pieces in rows.sort_values("start").groupby("doc_id"):
-        ids = encoder(WORDS).encode(texts[doc_id])
+        ids = np.array([*plain.encode(texts[doc_id] or "", add_special_tokens=False).ids, 2], "<u4").tobytes()
         assert pieces["length"].sum() * 4 == len(ids)
         assert all(zlib.crc32(ids[4 * p.start:4 * (p.start + p.length)]) == p.ids_crc32 for p in pieces.itertuples())
 
