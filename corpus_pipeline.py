@@ -21,10 +21,15 @@ MIN_QUALITY = 0.7
 MIN_LANGUAGE = 0.3
 
 
-def _with_row(docs: DataFrame) -> DataFrame:
-    """The columns that models read, beside the whole row as one column, so
-    that no other column can clash with a result's name."""
-    return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), "text", "n_chars")
+def _with_rest(docs: DataFrame) -> DataFrame:
+    """The columns that models read, beside all others as one column, so that none
+    can clash with a result's name and each text moves once."""
+    return docs.select("text", "n_chars", F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("rest"))
+
+
+def _columns(scored: DataFrame, docs: DataFrame) -> DataFrame:
+    """The documents' own columns of scored rows."""
+    return scored.select(*["text" if c == "text" else F.col("rest")[c].alias(c) for c in docs.columns])
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -33,21 +38,21 @@ def keep_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
               .groupBy("doc_id").agg((F.avg("quality") >= 0.5).cast("int").alias("label")))
     model = quality_model.fit_quality_model(
         docs.select("doc_id", "text", "n_chars").join(labels, "doc_id"), metadata=("n_chars",))
-    scored = quality_model.score_quality(_with_row(docs), model, keep=("row",))
-    return scored.where(F.col("score") >= MIN_QUALITY).select("row.*")
+    scored = quality_model.score_quality(_with_rest(docs), model, keep=("text", "rest"))
+    return _columns(scored.where(F.col("score") >= MIN_QUALITY), docs)
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents in a language that the byte network recognises; text without
     letters, or that reads like no single language, goes."""
     net = language_net.fit_language_net(docs.select("doc_id", "text", "lang"))
-    found = language_net.identify_language(_with_row(docs), net, keep=("row",))
-    return found.where((F.col("lang_pred") != language_net.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE)).select("row.*")
+    found = language_net.identify_language(_with_rest(docs), net, keep=("text", "rest"))
+    return _columns(found.where((F.col("lang_pred") != language_net.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE)), docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """One document of each group of near copies: that with the smallest
-    doc_id.  A row that repeats a doc_id goes too."""
+    doc_id.  A row that repeats both doc_id and text goes too."""
     groups = store(ngram_join.join_similar(docs), "similar-documents")
     copies = groups.where("component_id <> doc_id").select("doc_id").distinct()
     left = docs.join(bounded_broadcast(copies, 1_000_000), "doc_id", "left_anti")
@@ -55,7 +60,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, base: str) -> DataFra
     if not repeated.isEmpty():
         repeated = bounded_broadcast(repeated, 1_000_000)
         left = left.join(repeated, "doc_id", "left_anti").unionByName(
-            left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+            left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
     return left.select(*docs.columns)
 
 
