@@ -7,7 +7,7 @@ folder holding the stored Parquet tables.
 from __future__ import annotations
 
 from domainlens.plans import (ages, dns_reports, enrich, feed, ingest, lookups, networks, pages,
-                              rechecks, verdicts)
+                              rechecks, serving, verdicts)
 from domainlens.streaming import jobs as stream_jobs
 
 JOBS = {
@@ -107,5 +107,6 @@ JOBS = {
     "crawl_stream_parked_counts": stream_jobs.crawl_stream_parked_counts,
     "dns_stream_latest_state": stream_jobs.dns_stream_latest_state,
     "enrich_shards_refresh": enrich.enrich_shards_refresh,
-    "domain_lookup_batch": enrich.domain_lookup_batch,
+    "domain_lookup_batch": serving.domain_lookup_batch,
+    "serving_table_upsert": serving.serving_table_upsert,
 }

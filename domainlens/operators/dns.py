@@ -85,6 +85,18 @@ def slot_name(prefix: str, rtype: str) -> str:
     return "lk_" + (prefix.replace(".", "_") or "apex") + "_" + rtype
 
 
+def owners(qname: str = "qname") -> Column:
+    """The domains whose profile reads a looked-up name, as structs of
+    ``owner`` and host ``prefix``: the name itself, and what is left without
+    each prefix."""
+    q = F.col(qname)
+    found = [F.struct(q.alias("owner"), F.lit("").alias("prefix"))]
+    for p in OWNED_PREFIXES:
+        found.append(F.when(q.startswith(p + "."), F.struct(
+            F.substring(q, len(p) + 2, 1 << 20).alias("owner"), F.lit(p).alias("prefix"))))
+    return F.filter(F.array(*found), lambda o: o.isNotNull())
+
+
 def domain_lookups(latest: DataFrame) -> DataFrame:
     """``(domain, refreshed_at, lk_...)`` for every resolved domain.
 
@@ -93,16 +105,10 @@ def domain_lookups(latest: DataFrame) -> DataFrame:
     recorded (see :data:`SLOTS`).  ``refreshed_at`` is the newest
     ``resolved_at`` among them.  Lookups are gathered per owning domain with
     one shuffle; each group holds at most a few dozen small structs."""
-    q = F.col("qname")
-    owners = [F.struct(q.alias("owner"), F.lit("").alias("prefix"))]
-    for p in OWNED_PREFIXES:
-        owners.append(F.when(q.startswith(p + "."),
-                             F.struct(F.substring(q, len(p) + 2, 1 << 20).alias("owner"),
-                                      F.lit(p).alias("prefix"))))
     fact = F.struct(F.col("o.prefix").alias("prefix"), "rtype",
                     (F.col("status") == "ok").alias("ok"), "records", "resolved_at")
     grouped = (latest.where(F.col("rtype").isin(*OWNED_RTYPES))
-               .select(F.explode(F.filter(F.array(*owners), lambda o: o.isNotNull())).alias("o"),
+               .select(F.explode(owners()).alias("o"),
                        "rtype", "status", "records", "resolved_at")
                .select(F.col("o.owner").alias("domain"), fact.alias("f"))
                .groupBy("domain")

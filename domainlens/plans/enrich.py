@@ -153,24 +153,3 @@ def enrich_shards_refresh(spark: SparkSession, base: str, work: str | None = Non
     answers = read_table(spark, base, "dns_answers")
     return enrich_shards(spark, profiles, build_lookups(spark, base, combined_threats=True),
                          run_date_after(answers, "resolved_at"), os.path.join(work, "enriched"))
-
-
-def lookup_domains(enriched: DataFrame, keys: DataFrame) -> DataFrame:
-    """The published record of each requested key (exact, case-sensitive),
-    with ``found`` false for keys that are not published.  ``keys`` holds a
-    ``domain`` column; the join is shuffled unless the planner finds the key
-    list small enough to broadcast."""
-    k = keys.select(F.col("domain").alias("key")).distinct()
-    e = enriched.withColumn("_found", F.lit(True))
-    out = k.join(e, k["key"] == e["domain"], "left")
-    return out.select("key", F.coalesce("_found", F.lit(False)).alias("found"),
-                      *[c for c in ENRICHED_COLUMNS])
-
-
-def domain_lookup_batch(spark: SparkSession, base: str) -> DataFrame:
-    """The published record of every listed raw domain, matched exactly as
-    the lookup service would (so 'Example.COM.' is not found), with a
-    ``found`` flag."""
-    keys = (read_table(spark, base, "domain_feed").select("domain")
-            .where(F.col("domain").isNotNull()).distinct())
-    return lookup_domains(enrich_domains(spark, base), keys)

@@ -15,6 +15,7 @@ from domainlens.plans.profile import clean_profile, daily_profile, refresh_profi
 from domainlens.plans.feed import latest_listing
 from domainlens.sources import sinks
 from domainlens.sources.feed import FEED_FIELDS, HANDOFF_COLUMNS
+from domainlens.sources.keyed_table import KeyedTable
 from domainlens.session import job_dir, read_table
 
 FEED_COLUMNS = ["feed_date"] + FEED_FIELDS
@@ -123,12 +124,12 @@ def publish_serving_table(spark: SparkSession, base: str, url: str | None = None
                           out: str | None = None) -> DataFrame:
     """Replace the serving table with the enriched table and report the rows
     loaded.  With a JDBC ``url`` the rows go to that database table;
-    otherwise to a Parquet serving folder."""
+    otherwise to a keyed Parquet table (see :mod:`domainlens.plans.serving`)."""
     enriched = enrich_domains(spark, base).select(*ENRICHED_COLUMNS)
     if url:
         loaded = sinks.publish_jdbc(enriched, url, table, properties or {})
     else:
-        out = out or os.path.join(job_dir(spark, "serving"), table)
-        sinks.write_table(enriched, out)
-        loaded = spark.read.parquet(out).count()
+        served = KeyedTable(spark, out or os.path.join(job_dir(spark, "serving"), table), "domain")
+        served.replace(enriched)
+        loaded = sum(served.version().rows.values())
     return spark.createDataFrame([(table, loaded)], "table_name string, loaded_rows long")
