@@ -19,7 +19,9 @@ from domainlens.functions.ipv4 import ipv4_to_int as ipv4_value
 from domainlens.functions.names import host_of_entry, last_label, normalize_name, usable_name
 from domainlens.operators.joins import nulls_last_key
 from domainlens.operators.suffix import split_hosts
-from domainlens.session import job_dir, materialize, path_exists, read_table
+from domainlens.session import job_dir, materialize, read_table
+from domainlens.sources.deliveries import DELIVERY, DeliveryLog
+from domainlens.sources.keyed_table import KeyedTable
 
 LOG = logging.getLogger(__name__)
 LISTING_COLUMNS = ["ns", "ip", "country_dm", "web_server", "email", "alexa_rank", "phone", "domain"]
@@ -68,56 +70,87 @@ def ipv4_to_int(spark: SparkSession, base: str) -> DataFrame:
             .select("ip", ipv4_value("ip").alias("ip_int")))
 
 
-def latest_listing(feed: DataFrame) -> DataFrame:
-    """Current listing per name: the row of its latest feed day (ties go to
-    the smallest values, NULLs last), with first and last day and the
-    number of listings.  Equivalent to upserting the days in any order."""
-    rows = feed_names(feed)
-    key = F.struct((-F.unix_date("feed_date")).alias("newest"),
+def _latest_of(rows: DataFrame) -> DataFrame:
+    """One row per name from rows or earlier results that carry ``first_seen``,
+    ``last_seen`` and ``listings``; combining results gives the same as
+    combining all their rows at once."""
+    key = F.struct((-F.unix_date("last_seen")).alias("newest"),
                    nulls_last_key(*LISTING_COLUMNS).alias("values"))
     return (rows.groupBy("name")
             .agg(F.min_by(F.struct(*LISTING_COLUMNS), key).alias("v"),
-                 F.min("feed_date").alias("first_seen"),
-                 F.max("feed_date").alias("last_seen"),
-                 F.count(F.lit(1)).alias("listings"))
+                 F.min("first_seen").alias("first_seen"),
+                 F.max("last_seen").alias("last_seen"),
+                 F.sum("listings").alias("listings"))
             .select("name", "v.domain", "v.ns", "v.ip", "v.country_dm", "v.web_server",
                     "v.email", "v.alexa_rank", "v.phone", "first_seen", "last_seen", "listings"))
 
 
-def store_feed_days(rows: DataFrame, root: str, table: str) -> DataFrame:
-    """Save the feed days in ``rows`` under ``root`` and bring the stored
-    ``table`` ('listing' or 'history') up to date; returns it.
-
-    A day replaces what was stored of it, so days may come in any order, again,
-    or later with more rows.  Only names that these days list, or listed before,
-    are computed anew.  Every call writes a new version of the table and reads
-    the one before it, so a call that fails changes nothing."""
-    spark, days, versions = rows.sparkSession, os.path.join(root, "days"), os.path.join(root, table)
-    compute = {"listing": latest_listing, "history": listing_history}[table]
-    rows = rows.where(F.col("feed_date").isNotNull()).select("feed_date", *LISTING_COLUMNS)
-    number, touched = 1, None
-    if path_exists(spark, versions):
-        stored = spark.read.parquet(versions)
-        number = stored.agg(F.max("version")).first()[0] + 1
-        before = spark.read.parquet(days).join(F.broadcast(rows.select("feed_date").distinct()), "feed_date", "left_semi")
-        touched = materialize(feed_names(rows).select("name").union(feed_names(before).select("name")).distinct())
-    (rows.hint("rebalance", "feed_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("feed_date").parquet(days))
-    feed = spark.read.parquet(days)
-    if touched is not None:
-        kept = stored.where(F.col("version") == number - 1).drop("version").join(touched, "name", "left_anti")
-        feed = feed.withColumn("name", normalize_name("domain")).join(touched, "name", "left_semi")
-        new = kept.unionByName(compute(feed))
-    else:
-        new = compute(feed)
-    path = os.path.join(versions, f"version={number}")
-    new.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*new.columns)
+def latest_listing(feed: DataFrame) -> DataFrame:
+    """Current listing per name: the row of its latest feed day (ties go to
+    the smallest values, NULLs last), with first and last day and the
+    number of listings.  Equivalent to upserting the days in any order."""
+    day = F.col("feed_date")
+    return _latest_of(feed_names(feed).select("name", *LISTING_COLUMNS, day.alias("first_seen"), day.alias("last_seen"),
+                                              F.lit(1).cast("long").alias("listings")))
+
+
+def _days_of(rows: DataFrame) -> DataFrame:
+    """``name`` and its ``days`` in order, each with the smallest (ns, ip) of
+    its rows; a name has one entry per feed day at most."""
+    daily = (rows.groupBy("name", "feed_date").agg(F.min_by(F.struct("ns", "ip"), nulls_last_key("ns", "ip")).alias("v"))
+             .select("name", F.struct("feed_date", "v.ns", "v.ip").alias("day")))
+    return daily.groupBy("name").agg(F.array_sort(F.collect_list("day")).alias("days"))
+
+
+def _periods(state: DataFrame) -> DataFrame:
+    """The change history that the ``days`` of each name tell, row by row."""
+    last = lambda i: F.get("days", i - 1)
+    starts = state.select("name", F.filter("days", lambda d, i: (i == 0) | ~(
+        last(i)["ns"].eqNullSafe(d["ns"]) & last(i)["ip"].eqNullSafe(d["ip"]))).alias("starts"))
+    one = starts.select("name", "starts", F.posexplode("starts").alias("at", "s"))
+    until = F.get("starts", F.col("at") + 1)["feed_date"]
+    return one.select("name", F.col("s.feed_date").alias("valid_from"), until.alias("valid_to"), "s.ns", "s.ip",
+                      until.isNull().alias("is_current"))
+
+
+def store_deliveries(rows: DataFrame, root: str, table: str) -> DataFrame:
+    """Store the feed rows of new deliveries (``delivery`` holds their ids) under
+    ``root`` and bring the stored ``table`` ('listing' or 'history') up to date;
+    returns it.
+
+    Deliveries may come in any order.  Late rows come as a delivery of their own and
+    add to their day; a delivery that comes again changes nothing.  The table notes
+    how much of the log it has taken in, so a run that stops anywhere, also between
+    the log and the table, is completed by the next one.  Only the buckets of names
+    in new deliveries are written anew, and old rows are not read again."""
+    log = DeliveryLog(rows.sparkSession, os.path.join(root, "deliveries"))
+    log.append(rows.where(F.col("feed_date").isNotNull()).select(DELIVERY, "feed_date", *LISTING_COLUMNS))
+    stored = KeyedTable(rows.sparkSession, os.path.join(root, table), "name")
+    now, newest = stored.version(), log.last_run()
+    if now is None or now.mark < newest:
+        fresh = log.read(", ".join(["feed_date date", *(f"{c} string" for c in LISTING_COLUMNS)]), after=now.mark if now else 0)
+        new = latest_listing(fresh) if table == "listing" else _days_of(feed_names(fresh))
+        if now is None:
+            stored.replace(new, mark=newest)
+        else:
+            new = materialize(new)
+            old = stored.lookup(new, "name").select(*new.columns)
+            if table == "listing":
+                stored.merge(_latest_of(old.union(new)), mark=newest)
+            else:
+                both = old.union(new).select("name", F.explode("days").alias("d")).select("name", "d.*")
+                stored.merge(_days_of(both), mark=newest)
+    return stored.read() if table == "listing" else _periods(stored.read())
+
+
+def _by_day(feed: DataFrame) -> DataFrame:
+    """The feed with each day as a delivery."""
+    return feed.withColumn(DELIVERY, F.col("feed_date").cast("string"))
 
 
 def feed_latest_listing(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Stored current listing after merging every feed day of ``base``."""
-    return store_feed_days(_feed(spark, base), root or job_dir(spark, "listing"), "listing")
+    return store_deliveries(_by_day(_feed(spark, base)), root or job_dir(spark, "listing"), "listing")
 
 
 def _two_latest_days(feed: DataFrame):
@@ -177,7 +210,7 @@ def listing_history(feed: DataFrame) -> DataFrame:
 def feed_listing_history(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Stored change history of every name's name servers and address, after
     merging every feed day of ``base``."""
-    return store_feed_days(_feed(spark, base), root or job_dir(spark, "listing-history"), "history")
+    return store_deliveries(_by_day(_feed(spark, base)), root or job_dir(spark, "listing-history"), "history")
 
 
 def new_domains_by_tld_day(spark: SparkSession, base: str) -> DataFrame:

@@ -44,6 +44,10 @@ class _Pacer:
         self.next_at = max(self.next_at, time.monotonic()) + self.interval
 
 
+# Tasks that fetch at once; a fetch id has room for this many.
+MAX_FETCH_TASKS = 4096
+
+
 def _now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
 
@@ -78,24 +82,28 @@ def resolve_live(questions: DataFrame, resolver: Callable[[str, str], Iterable[s
 
 
 def fetch_live(domains: DataFrame, fetcher: Callable[[str], tuple[str, int, str]],
-               requests_per_second: float, partitions: int, first_id: int = 0) -> DataFrame:
+               requests_per_second: float, partitions: int) -> DataFrame:
     """Response rows for the distinct domains.  ``fetcher(domain)`` returns
     ``(final_url, status_code, body)``; an exception becomes an error row
     whose kind is the exception's ``kind`` attribute when it has one (e.g.
     'connect', 'connect_timeout', 'request', 'http_status'), else 'other'.
-    Fetch ids are ``first_id`` plus a per-task sequence, unique per run."""
+    A fetch id is made of the microsecond of the fetch and its task, so ids stay
+    unique across runs."""
+    if partitions > MAX_FETCH_TASKS:
+        raise ValueError(f"at most {MAX_FETCH_TASKS} partitions")
     budget = requests_per_second / max(partitions, 1)
 
     def run(batches):
         pacer = _Pacer(budget)
         from pyspark import TaskContext
-        seq = first_id + (TaskContext.get().partitionId() << 32)
+        task, last = TaskContext.get().partitionId(), 0
         for pdf in batches:
             rows = []
             for d in pdf["domain"]:
                 pacer.wait()
                 stamp = _now()
-                seq += 1
+                last = max(last + 1, time.time_ns() // 1000)
+                seq = last * MAX_FETCH_TASKS + task
                 try:
                     url, code, body = fetcher(d)
                     rows.append((seq, d, url, code, body, None, None, stamp))

@@ -11,6 +11,7 @@ from domainlens.functions import html
 from domainlens.operators.components import link_components
 from domainlens.plans import feed, pages
 from domainlens.session import read_table
+from domainlens.sources.live import fetch_live
 from domainlens.streaming import jobs as stream_jobs
 
 
@@ -19,24 +20,42 @@ def _rows(df):
 
 
 @pytest.mark.parametrize("table, batch", [("listing", feed.latest_listing), ("history", feed.listing_history)])
-def test_days_merge_in_any_order(spark, sf001, scratch, table, batch):
+def test_deliveries_merge_in_any_order(spark, sf001, scratch, table, batch):
     rows = read_table(spark, sf001, "domain_feed")
     days = [r[0] for r in rows.select("feed_date").distinct().orderBy("feed_date").limit(3).collect()]
-    of = lambda *d: rows.where(F.col("feed_date").isin(*d))
-    feed.store_feed_days(of(days[2]), scratch, table)
-    feed.store_feed_days(of(days[0]).limit(5), scratch, table)  # the rest of this day comes late
-    feed.store_feed_days(of(days[1]), scratch, table)
-    feed.store_feed_days(of(days[0]), scratch, table)
-    got = feed.store_feed_days(of(days[1]), scratch, table)  # once more
-    assert _rows(got) == _rows(batch(of(*days)))
+    parts = [(F.col("feed_date") == d) & ((F.xxhash64("domain") % 5 == 0) == late) for d in days for late in (False, True)]
+    for k in (4, 1, 0, 3, 5, 2, 0, 3):  # late rows of a day come before or after the rest; two deliveries come again
+        got = feed.store_deliveries(rows.where(parts[k]).withColumn("delivery", F.lit(k)), scratch, table)
+    assert _rows(got) == _rows(batch(rows.where(F.col("feed_date").isin(days))))
+
+
+def test_a_stop_between_log_and_table_loses_nothing(spark, scratch, monkeypatch):
+    """Made-up listings; the second run stops after it has logged its delivery."""
+    row = lambda name, day: spark.sql(f"select '{name}' delivery, date'2026-09-0{day}' feed_date, '{name}.com' domain, "
+                                      + ", ".join(f"'x' {c}" for c in feed.LISTING_COLUMNS if c != "domain"))
+    feed.store_deliveries(row("a", 1), scratch, "listing")
+    with monkeypatch.context() as m:
+        m.setattr(feed.KeyedTable, "merge", lambda *a, **k: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            feed.store_deliveries(row("b", 2), scratch, "listing")
+    got = feed.store_deliveries(row("b", 2), scratch, "listing")
+    assert [(r["name"], r["listings"]) for r in got.orderBy("name").collect()] == [("a.com", 1), ("b.com", 1)]
+
+
+def test_appends_keep_every_fetch_once(spark, scratch):
+    """Two fetch runs on one day keep all their rows, a repeated delivery adds none."""
+    table = os.path.join(scratch, "crawl")
+    row = "'{0}' delivery, {1} fetch_id, 'u' url, 'd{0}' domain, 200 status, 'x' html, timestamp_ntz'2026-09-02 0{1}:00:00' date"
+    saved = [pages.append_raw_crawl(spark.sql("select " + row.format(*k)), table).collect() for k in (("a", 1), ("b", 1), ("b", 1), ("c", 2))]
+    assert [len(s) for s in saved] == [1, 1, 0, 1]
+    assert [r[:3] for r in _rows(pages.read_raw_crawl(spark, table))] == [(1, "u", "da"), (1, "u", "db"), (2, "u", "dc")]
 
 
-def test_same_day_appends_keep_both(spark, scratch):
-    table = os.path.join(scratch, "crawl")
-    row = "{0} fetch_id, 'u' url, 'd' domain, 200 status, 'x' html, timestamp_ntz'2026-09-02 0{0}:00:00' date"
-    for k in (1, 2, 2):
-        pages.append_raw_crawl(spark.sql("select " + row.format(k)), table)
-    assert [r[0] for r in _rows(pages.read_raw_crawl(spark, table))] == [1, 2]
+def test_fetch_ids_differ_between_runs(spark):
+    names = spark.range(20).select(F.col("id").cast("string").alias("domain"))
+    runs = [fetch_live(names, lambda d: ("u", 200, d), 1e6, 2) for _ in range(2)]
+    ids = [r["fetch_id"] for run in runs for r in run.select("fetch_id").collect()]
+    assert len(set(ids)) == 40
 
 
 def test_new_files_are_read(spark, scratch):
