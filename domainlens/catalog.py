@@ -7,7 +7,7 @@ folder holding the stored Parquet tables.
 from __future__ import annotations
 
 from domainlens.plans import (ages, dns_reports, enrich, feed, ingest, lookups, networks, pages,
-                              rechecks, serving, verdicts)
+                              rechecks, schedules, serving, verdicts)
 from domainlens.streaming import jobs as stream_jobs
 
 JOBS = {
@@ -36,6 +36,8 @@ JOBS = {
     "dns_question_plan": dns_reports.dns_question_plan,
     "dns_answer_changes": rechecks.dns_answer_changes,
     "mail_provider_moves": rechecks.mail_provider_moves,
+    "dns_lookup_schedule": schedules.dns_lookup_schedule,
+    "page_fetch_schedule": schedules.page_fetch_schedule,
     "dns_unanswered_questions": rechecks.dns_unanswered_questions,
     "feed_attach_profile": dns_reports.feed_attach_profile,
     "dns_a_records": dns_reports.dns_a_records,

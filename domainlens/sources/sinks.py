@@ -56,16 +56,14 @@ def write_sized_shards(df: DataFrame, out: str, max_rows: int) -> DataFrame:
                            "row_count")
 
 
-def split_equal_shards(df: DataFrame, n: int, order: list) -> DataFrame:
-    """Add ``shard`` (1..n): rows in ``order`` are cut into ``n`` contiguous
-    shards of ``N // n`` rows, the last taking the remainder; with fewer
-    than ``n`` rows everything goes to shard ``n``.
-
-    No global window: the rows are range-partitioned and sorted on
-    ``order``, numbered inside each partition, and written to the
-    checkpoint folder so the two passes below see the same numbering.  Only
-    the per-partition row counts reach the driver, to turn local numbers
-    into global positions."""
+def number_rows(df: DataFrame, order: list, name: str) -> tuple[DataFrame, int]:
+    """Add column ``name``, each row's place in ``order`` from 0, and return the
+    frame with its row count.
+
+    No global window: the rows are range-partitioned and sorted on ``order``,
+    numbered inside each partition, and written to the checkpoint folder so the two
+    passes below see the same numbering.  Only the per-partition row counts reach the
+    driver, to turn local numbers into global positions."""
     spark = df.sparkSession
     checkpoint_root(spark)
     ranged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -79,14 +77,19 @@ def split_equal_shards(df: DataFrame, n: int, order: list) -> DataFrame:
     for part, cnt in counts:
         offsets.append((part, total))
         total += cnt
-    size = total // n
     off = spark.createDataFrame(offsets or [(0, 0)], "_part long, _offset long")
-    pos = F.col("_offset") + F.col("_idx") + 1
-    shard = (F.lit(n) if size == 0
-             else F.least(F.floor((pos - 1) / F.lit(size)) + 1, F.lit(n)))
-    return (ranged.join(F.broadcast(off), "_part")
-            .withColumn("shard", shard.cast("int"))
-            .drop("_mid", "_part", "_idx", "_offset"))
+    return (ranged.join(F.broadcast(off), "_part").withColumn(name, F.col("_offset") + F.col("_idx"))
+            .select(*df.columns, name)), total
+
+
+def split_equal_shards(df: DataFrame, n: int, order: list) -> DataFrame:
+    """Add ``shard`` (1..n): rows in ``order`` are cut into ``n`` contiguous
+    shards of ``N // n`` rows, the last taking the remainder; with fewer
+    than ``n`` rows everything goes to shard ``n``."""
+    numbered, total = number_rows(df, order, "_pos")
+    size = total // n
+    shard = F.lit(n) if size == 0 else F.least(F.floor(F.col("_pos") / F.lit(size)) + 1, F.lit(n))
+    return numbered.withColumn("shard", shard.cast("int")).drop("_pos")
 
 
 def write_table(df: DataFrame, out: str, schema: StructType | None = None) -> str:
