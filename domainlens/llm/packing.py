@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from domainlens.llm.tokens import encoder
+from domainlens.llm.tokens import CACHE_WORDS, encoder
 
 SIZES = (4096, 2048, 1024, 512)
 POOL_TOKENS = 1 << 21
@@ -108,15 +108,17 @@ def step_groups(windows: list[list[Piece]]) -> np.ndarray:
     return dealt
 
 
-def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, cache_words: int = CACHE_WORDS) -> DataFrame:
     """One row per piece: ``doc_id``, ``start`` (its document's ids before it),
     ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id``, ``offset`` in
     the sequence, ``window`` (the sequence's size) and ``step_group``.
 
     NULL counts as an empty text, which has one id; rows that repeat a doc_id
-    are packed as documents of their own."""
+    are packed as documents of their own.  ``cache_words`` trades a task's memory
+    for its time; the result is the same."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, first = encoder(tokenizer), TaskContext.get().partitionId() << 36
+        words.limit = cache_words
         pool, held, sequence, group = [], 0, first, first
 
         def emit(windows: list[list[Piece]]) -> pa.RecordBatch:

@@ -2,7 +2,7 @@
 span counts for thousands of documents at a time, without a Python loop over
 words.
 
-Documents are handled in slices of a few megabytes, so memory follows the
+Documents are handled in slices of about a megabyte, so memory follows the
 slice (or the longest single text), not the Arrow batch.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from domainlens.session import job_dir
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 _U64 = np.uint64
 _STEP = 0x9E3779B97F4A7C1B  # odd, so it has an inverse modulo 2**64
 

@@ -44,6 +44,7 @@ class TextEncoder(dict):
         self._words = re.compile(f"[^{_WHITE}]+" if self.drops_space else
                                  f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+").findall
         self._piece = self.tokenizer.model.tokenize
+        self.limit = CACHE_WORDS  # words held; a million take about 300 MB
 
     def __missing__(self, word: str) -> bytes:
         plain = _PLAIN(word)
@@ -65,7 +66,7 @@ class TextEncoder(dict):
         """The ids of a text as little-endian 32-bit integers, closed by the
         end id.  NULL counts as an empty text; a special token in the text has
         its own id."""
-        if len(self) > CACHE_WORDS:
+        if len(self) > self.limit:
             self.clear()
         text = text or ""
         if any(mark in text for mark in self._marks):
