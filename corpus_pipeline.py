@@ -19,6 +19,9 @@ from domainlens.session import bounded_broadcast, read_table
 
 MIN_QUALITY = 0.7
 MIN_LANGUAGE = 0.3
+# Words that a packing task remembers: fewer than by default, as its memory comes on
+# top of what the stages before have left in the executors.
+PACKING_WORDS = 250_000
 
 
 def _with_rest(docs: DataFrame) -> DataFrame:
@@ -72,7 +75,7 @@ def mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Pieces of documents in training windows.  The tokenizer's folder is the
     one that TOKENIZER_DIR names."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), PACKING_WORDS)
 
 
 STAGES = [
