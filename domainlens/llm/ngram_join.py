@@ -132,29 +132,34 @@ def _shared(buckets: int):
     """How many n-grams of one block each row shares with other rows, packed
     by the bucket that will sum up the row."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, rows, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        places, rows, names, sizes = ([np.zeros(0, np.int64)] for _ in range(4))
         for batch in batches:
-            for part in batch.to_pylist():
-                at = _join_halves(part["at"])
+            for k in range(batch.num_rows):
+                part = batch.slice(k, 1).to_pylist()[0]
+                names.append(np.frombuffer(part["rows"], "<i8"))
+                sizes.append(np.frombuffer(part["sizes"], "<u4"))
                 places.append(np.cumsum(_join_halves(part["steps"]), dtype=np.int64) + (part["block"] << 32))
-                rows.append(np.frombuffer(part["rows"], "<i8")[at])
-                sizes.append(np.frombuffer(part["sizes"], "<u4")[at].astype(np.int64))
-        place, row, n = np.concatenate(places), np.concatenate(rows), np.concatenate(sizes)
+                rows.append(names[-1][_join_halves(part["at"])])
+        place, row = np.concatenate(places), np.concatenate(rows)
+        del places, rows  # the entries fill the task's memory: one copy at a time
         order = np.lexsort((row, place))
-        place, row, n = place[order], row[order], n[order]
+        place, row = place[order], row[order]
+        del order
         new = np.ones(len(place), bool)
         new[1:] = (place[1:] != place[:-1]) | (row[1:] != row[:-1])  # tasks repeat rows they both met
-        place, row, n = place[new], row[new], n[new]
+        place, row = place[new], row[new]
         same = place[1:] == place[:-1]
         shared = np.append(False, same) | np.append(same, False) if len(place) else np.zeros(0, bool)
-        found, first, counts = np.unique(row[shared], return_index=True, return_counts=True)
+        found, counts = np.unique(row[shared], return_counts=True)
+        known, first = np.unique(np.concatenate(names), return_index=True)
+        n = np.concatenate(sizes)[first[np.searchsorted(known, found)]]
         bucket = found % buckets
         order = np.argsort(bucket, kind="stable")
         for some in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
             if len(some):
                 yield pa.record_batch({
                     "bucket": pa.array([bucket[some[0]]], pa.int32()), "rows": [found[some].tobytes()],
-                    "sizes": [n[shared][first[some]].astype("<u4").tobytes()], "shared": [counts[some].astype("<u4").tobytes()]})
+                    "sizes": [n[some].astype("<u4").tobytes()], "shared": [counts[some].astype("<u4").tobytes()]})
 
     return count
 
