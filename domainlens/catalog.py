@@ -6,7 +6,7 @@ folder holding the stored Parquet tables.
 
 from __future__ import annotations
 
-from domainlens.plans import (ages, dns_reports, enrich, feed, ingest, lookups, networks, pages,
+from domainlens.plans import (abuse, ages, dns_reports, enrich, feed, ingest, lookups, networks, pages,
                               rechecks, schedules, serving, verdicts)
 from domainlens.streaming import jobs as stream_jobs
 
@@ -22,6 +22,8 @@ JOBS = {
     "new_domains_by_tld_day": feed.new_domains_by_tld_day,
     "load_counts": feed.load_counts,
     "contact_portfolios": feed.contact_portfolios,
+    "abuse_rates": abuse.abuse_rates,
+    "contact_mail_screening": abuse.contact_mail_screening,
     "shared_address_clusters": feed.shared_address_clusters,
     "resolution_coverage": feed.resolution_coverage,
     "feed_row_quarantine": feed.feed_row_quarantine,
