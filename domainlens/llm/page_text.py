@@ -9,7 +9,8 @@ whether it belongs to the article, so a block is judged by the whole page.
 The network is trained in numpy on a bounded sample of the pages themselves.
 Elements whose meaning is plain (``article``, ``nav``, ``footer``, ...) label their
 blocks; because one site uses only a few of them, each pass over the sample puts the
-same blocks into other containers that pages use for such parts.
+same blocks into other containers that pages use for such parts, or into containers
+whose names say nothing, so that the parts around a named article need no known name.
 """
 
 from __future__ import annotations
@@ -42,8 +43,12 @@ CLOSES_ITSELF = set("p li dt dd tr td th option".split())
 MAIN = "article main content post entry story body-text".split()
 OTHER = ("nav menu header footer aside sidebar form ad ads advert advertisement banner cookie consent notice "
          "comment comments reply share social related promo popup modal newsletter subscribe login breadcrumb "
-         "pagination button select dialog widget sponsor disclaimer navigation complementary contentinfo").split()
+         "pagination button select dialog widget sponsor disclaimer navigation complementary contentinfo "
+       "copyright disqus discussion responses").split()
 _MAIN, _OTHER = set(MAIN), set(OTHER)
+# Lines that stand below an article, often in a container without a telling name.
+SMALL_PRINT = ("© {} {}. All rights reserved.", "Copyright {} {}", "Copyright © {} {}", "© {} {}", "(c) {} {}. All rights reserved",
+               "© {} {}. Alle Rechte vorbehalten.", "© {} {}. Tous droits réservés.", "© {} {}. Todos los derechos reservados.")
 # Elements that hold text in every part of a page, so they say nothing about the part.
 TEXT_PATHS = [x.split() for x in ("p", "div", "h1", "h2", "h3", "ul li", "ol li", "table tr td", "table tr th", "dl dd", "pre",
                                   "blockquote", "blockquote p", "figure figcaption", "section p", "div p")]
@@ -65,7 +70,8 @@ class Block(NamedTuple):
 
 def page_blocks(html: str) -> list[Block]:
     """The non-empty leaf blocks of a page, in order, with character references
-    decoded and white space turned into single spaces."""
+    decoded and white space turned into single spaces.  A header inside an article
+    introduces it, so the name ``header`` is left out of paths there."""
     blocks, stack, parts, linked, in_link, at = [], [], [], 0, False, 0
 
     def close() -> None:
@@ -104,7 +110,10 @@ def page_blocks(html: str) -> list[Block]:
             if name in CLOSES_ITSELF:
                 pop(name)
             marks = " ".join(filter(None, (x for m in _NAMES.findall(tag["rest"]) for x in m))) if tag["rest"] else ""
-            stack.append((name, (name, *_WORD.findall(marks.lower()))))
+            names = (name, *_WORD.findall(marks.lower()))
+            if "header" in names and any(opened in ("article", "main") for opened, _ in stack):
+                names = tuple(n for n in names if n != "header")
+            stack.append((name, names))
     parts.append(html[at:])
     close()
     return blocks
@@ -202,12 +211,13 @@ def _article_probability(w: dict[str, np.ndarray], x, real, ahead=None, behind=N
 
 
 def _elsewhere(page: list[tuple[Block, int]], spare: list[str], rng) -> list[tuple[tuple[str, ...], str, int]]:
-    """The blocks of a page in other containers: one more name for the
+    """The blocks of a page in other containers: one to three names for the
     article (or, at times, none), others for the parts around it, and a few
-    passages of other pages as such parts or as more of the article.  Many blocks
-    get another text element, and some only a few of their words, so that neither
-    a list nor a short line gives a part away."""
-    main = [rng.choice(MAIN)] if rng.random() < 0.8 else []
+    passages of other pages as such parts or as more of the article.  Around a named
+    article some parts have a name that no other page uses.  Many blocks get another
+    text element, and some only a few of their words, so that neither a list nor a
+    short line gives a part away.  Half of the pages end in a line of small print."""
+    main = list(rng.choice(MAIN, rng.integers(1, 4))) if rng.random() < 0.8 else []
     wrap = ["html", "body", "div", "section"][rng.integers(0, 2):rng.integers(2, 5)]
     inside = lambda: TEXT_PATHS[rng.integers(0, len(TEXT_PATHS))]
 
@@ -215,12 +225,15 @@ def _elsewhere(page: list[tuple[Block, int]], spare: list[str], rng) -> list[tup
         text = spare[rng.integers(0, len(spare))]
         return " ".join(text.split()[:rng.integers(1, 12)]) if rng.random() < 0.4 else text
 
+    def outside() -> list[str]:
+        return [f"part{rng.integers(0, 1 << 30)}"][:rng.integers(0, 2)] if main and rng.random() < 0.3 else [rng.choice(OTHER)]
+
     def placed(parts: list[str], text: str, links: str, label: int):
         return (*wrap, *parts, *inside(), links, f"size {len(text).bit_length() // 2}"), text, label
 
     out = []
     for block, label in page:
-        inner = main if label else [rng.choice(OTHER)]
+        inner = main if label else outside()
         if rng.random() < 0.5:
             out.append(placed(inner, passage() if label and rng.random() < 0.3 else block.text, block.path[-2], label))
         else:
@@ -229,23 +242,31 @@ def _elsewhere(page: list[tuple[Block, int]], spare: list[str], rng) -> list[tup
     for _ in range(rng.integers(1, 7)):
         at = rng.integers(0, len(out) + 1)
         around = main if rng.random() < 0.5 else []
-        part, links = rng.choice(OTHER), f"links {rng.choice([0, 0, 3])}"
+        part, links = [*around, rng.choice(OTHER)] if around else outside(), f"links {rng.choice([0, 0, 3])}"
         for _ in range(rng.integers(1, 4)):
-            out.insert(at, placed([*around, part], passage(), links, 0))
+            out.insert(at, placed(part, passage(), links, 0))
+    if rng.random() < 0.5:
+        line = rng.choice(SMALL_PRINT).format(rng.integers(1995, 2035), " ".join(passage().split()[:3]))
+        out.append(placed(main if rng.random() < 0.2 else [], line, f"links {rng.choice([0, 0, 1])}", 0))
     return out
 
 
-def fit_page_net(pages: DataFrame, max_pages: int = 240, steps: int = 400, seed: int = 9) -> dict[str, np.ndarray]:
+def fit_page_net(pages: DataFrame, max_pages: int = 240, steps: int = 700, seed: int = 9, max_html: int = 200_000,
+                 max_blocks: int = 50, max_chars: int = 200) -> dict[str, np.ndarray]:
     """Learn from at most about ``max_pages`` pages, chosen by a hash of
-    page_id, of up to 200 kB each.  Without a page that names its article the
-    network knows only made-up containers around the pages' own text."""
-    some = pages.where("length(html) between 1 and 200000")
+    page_id, of up to ``max_html`` characters each.  The lesson of a page is a run of
+    ``max_blocks`` of its blocks from a random place, and of each block the words in
+    its first ``max_chars`` characters; extraction reads pages of any size whole.
+    Without a page that names its article the network knows only made-up containers
+    around the pages' own text."""
+    some = pages.where(F.length("html").between(1, max_html))
     share = max_pages / max(1, some.count())
     picked = some.where(F.abs(F.xxhash64("page_id", F.lit(seed))) < int(min(share, 0.999999) * 2 ** 63)) if share < 1 else some
     blocks = [page_blocks(r["html"]) for r in picked.select("html").orderBy("page_id").toLocalIterator()]
-    sample = [p for p in ([(b, _plain_label(b.path)) for b in page][:50] for page in blocks)
-              if p and all(label >= 0 for _, label in p)]
     rng = np.random.default_rng(seed)
+    starts = [rng.integers(0, max(1, len(page) - max_blocks + 1)) for page in blocks]
+    sample = [p for p in ([(b, _plain_label(b.path)) for b in page[k:k + max_blocks]] for k, page in zip(starts, blocks))
+              if p and all(label >= 0 for _, label in p)]
     draw = lambda *shape: rng.normal(0, 0.3, shape).astype(np.float32)
     w = {"names": draw(BUCKETS, WIDTH), "words": draw(BUCKETS, WIDTH) * 0.1, "out": draw(2 * STATE),
          "ahead": draw(2 * WIDTH + STATE + 1, 4 * STATE), "behind": draw(2 * WIDTH + STATE + 1, 4 * STATE),
@@ -257,7 +278,7 @@ def fit_page_net(pages: DataFrame, max_pages: int = 240, steps: int = 400, seed:
         batch = [[(b.path, b.text, y) for b, y in sample[k]] if rng.random() < 0.3 else _elsewhere(sample[k], spare, rng)
                  for k in rng.integers(0, len(sample), 16)]
         flat = [block for page in batch for block in page]
-        names, words = _bags([b[0] for b in flat], [b[1][:200] for b in flat])
+        names, words = _bags([b[0] for b in flat], [b[1][:max_chars] for b in flat])
         page = np.repeat(np.arange(len(batch)), [len(p) for p in batch])
         place = np.concatenate([np.arange(len(p)) for p in batch])
         vectors = np.concatenate([_mean_rows(w["names"], names, len(flat)), _mean_rows(w["words"], words, len(flat))], 1)

@@ -224,6 +224,11 @@ LAYOUTS = {
                        "<form><label>Email</label><button>Sign up</button></form>",
     "lists": "<nav><ul><li><a href=/>Home</a></li></ul></nav><article><p>*A</p><ul><li>*First item of the plan</li>"
              "<li>*Second item</li></ul><blockquote>*We are glad.</blockquote><p>*B</p></article>",
+    "header of the article": "<header class=site-header><p>Town news</p></header><article class=post><header class=entry-header>"
+                             "<h1>*New bridge for the town</h1></header><p>*A</p><p>*B</p></article><footer>Imprint</footer>",
+    "comment service": "<nav><a href=/>Home</a></nav><article><h1>*New bridge</h1><p>*A</p><p>*B</p></article>"
+                       "<div id=disqus_thread><p>I cross that bridge every day, great news!</p></div>",
+    "small print": "<div class=content><h1>*New bridge</h1><p>*A</p><p>*B</p></div><div>© 2024 Example Media. All rights reserved.</div>",
 }
 
 
