@@ -3,10 +3,13 @@
 A term counts if its share of documents lies in a band: neither so common that
 every text has it nor so rare that one edit removes it.  The distinct terms of a
 document are sorted and hashed once for each of several random subsets of the
-lexicon, so an edit changes only the hashes of the subsets it touches.  Subsets
-come in levels, each half as large as the last; a fingerprint keeps the levels
-at which its document has about one term in a subset, which makes short and long
-texts equally sensitive.
+lexicon, so an edit changes only the hashes of the subsets it touches.
+
+A few large subsets hold three quarters of the lexicon each: texts that agree in one
+of these hashes have nearly the same terms, and nearly any changed term changes the
+fingerprint.  Many small subsets say how alike two texts are.  They come in levels,
+each half as large as the last; a fingerprint keeps the levels at which its document
+has about one term in a subset, which makes short and long texts equally sensitive.
 
 The lower edge of the band also bounds the lexicon: a document has finitely
 many terms, so at most ``mean distinct terms / min_share`` terms can reach it,
@@ -16,6 +19,7 @@ however many documents there are.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +30,20 @@ from domainlens.llm.textbatch import Texts, mix, text_slices
 
 SLOTS = 32
 LEVELS = 4
+LARGE = 4  # large subsets
 _U64 = np.uint64
 
 
+class Prints(NamedTuple):
+    """Fingerprints of some documents, one row each."""
+    first: np.ndarray  # first level of the small subsets
+    small: np.ndarray  # hashes [document, level, slot]; 0: no term of the document
+    large: np.ndarray  # hashes [document, subset]; 0: no term of the document
+
+    def rows(self, some: slice) -> Prints:
+        return Prints(*(part[some] for part in self))
+
+
 def _distinct_terms(t: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Distinct (document, term) pairs, sorted."""
     order = np.lexsort((t.words, t.doc))
@@ -70,10 +85,20 @@ def _counted(terms, counts):
     return pa.record_batch([pa.array(terms.view(np.int64)), pa.array(counts)], names=["term", "n"])
 
 
-def fingerprints(t: Texts, lexicon: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each document its first level and its hashes [document, level,
-    slot]; 0 stands for a subset without a term of the document.  A document
-    without any term in the band uses all its terms."""
+def _large_hashes(doc: np.ndarray, term: np.ndarray, n: int) -> np.ndarray:
+    """One hash for each document and large subset, of terms sorted by document."""
+    found = np.zeros((n, LARGE), _U64)
+    for k in range(LARGE):
+        inside = np.flatnonzero(mix(term ^ mix(np.array([k + 1], _U64))) & _U64(3))
+        if len(inside):
+            start = np.flatnonzero(np.append(True, np.diff(doc[inside]) != 0))
+            found[doc[inside[start]], k] = mix(np.add.reduceat(mix(term[inside]), start))
+    return found
+
+
+def fingerprints(t: Texts, lexicon: np.ndarray) -> Prints:
+    """The fingerprints of all documents.  A document without any term in the
+    band uses all its terms."""
     doc, term = _distinct_terms(t)
     if len(lexicon):
         known = lexicon[np.minimum(np.searchsorted(lexicon, term), len(lexicon) - 1)] == term
@@ -93,31 +118,32 @@ def fingerprints(t: Texts, lexicon: np.ndarray) -> tuple[np.ndarray, np.ndarray]
         if len(start):
             total = mix(np.add.reduceat(value, start))
             found.reshape(len(t), -1)[slot[start] // SLOTS, k * SLOTS + slot[start] % SLOTS] = 1 + total % _U64(255)
-    return first, found
+    return Prints(first, found, _large_hashes(doc, term, len(t)))
 
 
-def as_text(first: int, hashes: np.ndarray) -> str:
-    return f"{first:02x}{hashes.tobytes().hex()}"
+def as_text(first: int, small: np.ndarray, large: np.ndarray) -> str:
+    return f"{first:02x}{small.tobytes().hex()}{large.astype('<u8').tobytes().hex()}"
 
 
-def likeness(first_a: np.ndarray, a: np.ndarray, first_b: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """0 to 1, row by row: the share of equal hashes among the subsets, on the
-    levels both fingerprints have, in which either document has a term.  Two
-    texts without any word are alike; one without and one with are not."""
-    same, either = np.zeros(len(a)), np.zeros(len(a))
+def likeness(a: Prints, b: Prints) -> np.ndarray:
+    """0 to 1, row by row: the share of equal hashes among the subsets in which
+    either document has a term, the small ones on the levels both fingerprints have.
+    Two texts without any word are alike; one without and one with are not."""
+    used = (a.large > 0) | (b.large > 0)
+    either, same = used.sum(1).astype(float), (used & (a.large == b.large)).sum(1).astype(float)
     for i in range(LEVELS):
         for j in range(LEVELS):
-            shared = (first_a + i == first_b + j)[:, None]
-            used = shared & ((a[:, i] > 0) | (b[:, j] > 0))
+            shared = (a.first + i == b.first + j)[:, None]
+            used = shared & ((a.small[:, i] > 0) | (b.small[:, j] > 0))
             either += used.sum(1)
-            same += (used & (a[:, i] == b[:, j])).sum(1)
-    blank = ~a.any((1, 2)) & ~b.any((1, 2))
+            same += (used & (a.small[:, i] == b.small[:, j])).sum(1)
+    blank = ~a.small.any((1, 2)) & ~b.small.any((1, 2))
     return np.where(blank, 1.0, same / np.maximum(either, 1))
 
 
 def fingerprint_documents(docs: DataFrame, lexicon: np.ndarray) -> DataFrame:
     """``doc_id`` and ``fingerprint`` of every document; equal texts have equal
-    fingerprints, NULL counts as an empty text."""
+    fingerprints, NULL counts as an empty text, and repeated rows repeat."""
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)  # bounded by the band's lower edge
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -49,15 +49,16 @@ def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
             next(text_slices(pa.array(texts, pa.string()), lower=True, limit=1 << 40)), lexicon.value)
         for ids, texts in successors(batches, SLICE_BYTES // 4):
             edited = [a[:len(a) - len(a) // 2] + b[:len(a) // 2] for a, b in zip(texts, texts[1:])]
-            (first, own), (first_edited, changed) = prints(texts), prints(edited)
+            found, changed = prints(texts), prints(edited)
+            own = found.rows(slice(-1))
             yield pa.record_batch({
                 "doc_id": pa.array(ids, pa.int64()),
                 "n_chars": pa.array([len(x) for x in texts[:-1]], pa.int64()),
                 "edited_sha256": [hashlib.sha256(x.encode()).hexdigest() for x in edited],
-                "fingerprint": list(map(imatch.as_text, first[:-1], own[:-1])),
-                "edited_fingerprint": list(map(imatch.as_text, first_edited, changed)),
-                "near_edited": imatch.likeness(first[:-1], own[:-1], first_edited, changed),
-                "near_next": imatch.likeness(first[:-1], own[:-1], first[1:], own[1:])})
+                "fingerprint": list(map(imatch.as_text, *own)),
+                "edited_fingerprint": list(map(imatch.as_text, *changed)),
+                "near_edited": imatch.likeness(own, changed),
+                "near_next": imatch.likeness(own, found.rows(slice(1, None)))})
 
     return beside_next(docs, _task_count(docs)).mapInArrow(
         rows, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
