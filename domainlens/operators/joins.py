@@ -9,8 +9,8 @@ adaptive execution re-plans with the real size of each shuffle stage.
 Lookups that grow with the data (threat lists, popularity ranks, creation
 dates) therefore become sort-merge joins keyed by ``domain``, which reuse the
 domain partitioning of the profile instead of reshuffling it.  The range
-join's exploded bucket table, whose size the planner cannot estimate, is
-hinted only after an explicit row count check.
+join broadcasts its table only while that is small in rows and text; a larger one,
+or one with very wide ranges, is cut into aligned blocks and joined by shuffles.
 """
 
 from __future__ import annotations
@@ -18,12 +18,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from domainlens.session import bounded_broadcast
-
 # Bits of the address dropped to form a range-join bucket (a /16 block).
 ASN_BUCKET_BITS = 16
-# Most exploded (range, bucket) rows we broadcast for the range join.
-ASN_BROADCAST_MAX = 5_000_000
+# Most (range, bucket) rows, and characters of text in them, that the range join broadcasts.
+ASN_BROADCAST_ROWS = 50_000
+ASN_BROADCAST_CHARS = 20_000_000
 
 
 def join_tld(df: DataFrame, tld_lookup: DataFrame, on: str = "suffix") -> DataFrame:
@@ -90,22 +89,72 @@ def asn_buckets(asn: DataFrame, bits: int = ASN_BUCKET_BITS) -> DataFrame:
     ).where(F.col("start_int") <= F.col("end_int"))
 
 
+def _fits_broadcast(asn: DataFrame, keep: tuple[str, ...], bits: int) -> bool:
+    """Whether the bucket table is small, told without building it."""
+    buckets = F.shiftright("end_int", bits) - F.shiftright("start_int", bits) + 1
+    chars = sum((F.coalesce(F.length(F.col(c).cast("string")), F.lit(0)) for c in keep), F.lit(0))
+    size = (asn.where("start_int <= end_int")
+            .agg(F.sum(buckets).alias("rows"), F.sum(buckets * chars).alias("chars")).first())
+    return (size["rows"] or 0) <= ASN_BROADCAST_ROWS and (size["chars"] or 0) <= ASN_BROADCAST_CHARS
+
+
 def join_asn_range(df: DataFrame, asn: DataFrame, ip_col: str = "ip_int",
                    keep: tuple[str, ...] = ("isp", "isp_country"),
                    bits: int = ASN_BUCKET_BITS) -> DataFrame:
     """Range join on ``start_int <= ip <= end_int`` (both ends inclusive).
 
     One output row per containing range; no match or a NULL address gives
-    one row with NULL range columns.  Ranges are exploded into /16 buckets so
-    the join is an equi-join on the bucket plus the range test, instead of a
-    nested loop over all ranges."""
-    b = asn_buckets(asn, bits).select("_bucket", F.col("start_int").alias("_start"),
-                                      F.col("end_int").alias("_end"), *keep)
-    b = bounded_broadcast(b, ASN_BROADCAST_MAX)
+    one row with NULL range columns.  Small range tables are exploded into /16
+    buckets and broadcast, so the join is an equi-join on the bucket plus the range
+    test; others go through :func:`join_ranges_by_block`."""
+    if not _fits_broadcast(asn, keep, bits):
+        return join_ranges_by_block(df, asn, ip_col, keep)
+    b = F.broadcast(asn_buckets(asn, bits).select("_bucket", F.col("start_int").alias("_start"),
+                                                  F.col("end_int").alias("_end"), *keep))
     left = df.withColumn("_ip_bucket", F.shiftright(F.col(ip_col), bits))
     cond = ((left["_ip_bucket"] == b["_bucket"])
             & (left[ip_col] >= b["_start"]) & (left[ip_col] <= b["_end"]))
-    return left.join(b, cond, "left").drop("_ip_bucket", "_bucket")
+    return left.join(b, cond, "left").drop("_ip_bucket", "_bucket", "_start", "_end")
+
+
+def aligned_blocks(ranges: DataFrame) -> DataFrame:
+    """Cut each IPv4 range into the fewest aligned blocks: ``_level`` (a block
+    holds 2^level addresses) and ``_block`` (its number).  A range has at most two
+    blocks a level, and the range of all addresses is a single one."""
+    def at(level: Column) -> Column:
+        size = F.pow(F.lit(2), level).cast("long")
+        first = F.floor((F.col("start_int") + size - 1) / size)
+        after = F.floor((F.col("end_int") + 1) / size)
+        block = lambda number: F.struct(level.alias("_level"), number.cast("long").alias("_block"))
+        return F.array(F.when((first < after) & (first % 2 == 1), block(first)),
+                       F.when((first < after) & (after % 2 == 1), block(after - 1)))
+
+    blocks = F.array_compact(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(32)), at)))
+    return ranges.where("start_int <= end_int").select("*", F.explode(blocks).alias("_at")).select("*", "_at.*").drop("_at")
+
+
+def join_ranges_by_block(df: DataFrame, asn: DataFrame, ip_col: str = "ip_int",
+                         keep: tuple[str, ...] = ("isp", "isp_country")) -> DataFrame:
+    """The join of :func:`join_asn_range` for range tables of any size.
+
+    Each distinct address looks up the block that holds it on every level in use
+    (33 at most), and its ranges then go back to all rows with that address.  Wide
+    blocks and common addresses are joined in place as hot keys, and rows without an
+    address are spread over all tasks."""
+    blocks = (aligned_blocks(asn.select(*dict.fromkeys(("start_int", "end_int", *keep))))
+              .groupBy("_level", "_block").agg(F.collect_list(F.struct(*keep)).alias("_ranges"))
+              .select(F.struct("_level", "_block").alias("_key"), "_ranges"))
+    levels = sorted(r[0] for r in blocks.select("_key._level").distinct().collect())
+    # A row without an address gets one of many negative numbers, which no range holds.
+    spread = F.coalesce(F.col(ip_col).cast("long"), -1 - F.pmod(F.xxhash64(*df.columns), F.lit(1 << 20)))
+    left = df.withColumn("_ip", spread)
+    keys = F.array(*[F.struct(F.lit(k).alias("_level"), F.shiftright("_ip", k).alias("_block")) for k in levels])
+    asked = left.where("_ip >= 0").select("_ip").distinct()
+    asked = asked.select("_ip", F.explode(keys).alias("_key")) if levels else asked.select("_ip", F.lit(None).alias("_key")).limit(0)
+    found = (hot_key_join(asked, blocks, "_key").groupBy("_ip")
+             .agg(F.flatten(F.collect_list("_ranges")).alias("_ranges")))
+    out = hot_key_join(left, found, "_ip", "left").select(*df.columns, F.explode_outer("_ranges").alias("_range"))
+    return out.select(*df.columns, *[F.col("_range")[c].alias(c) for c in keep])
 
 
 def join_create_date(df: DataFrame, create_date: DataFrame) -> DataFrame:

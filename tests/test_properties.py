@@ -131,18 +131,19 @@ def test_spf_include_providers_brute_force(spark, sf001):
     assert got == want
 
 
-def test_range_join_equals_plain_join(spark):
+@pytest.mark.parametrize("join", [joins.join_asn_range, joins.join_ranges_by_block])
+def test_range_join_equals_plain_join(spark, join):
     rnd = random.Random(7)
     ranges = []
     for i in range(60):
         lo = rnd.randrange(0, 1 << 20)
         ranges.append((lo, lo + rnd.randrange(0, 1 << 17), f"isp{i}", None))
-    ranges += [ranges[3], (5, 2, "backwards", None)]
-    ips = [(rnd.randrange(0, 1 << 20),) for _ in range(400)] + [(None,), (65535,), (65536,)]
+    ranges += [ranges[3], (5, 2, "backwards", None), (0, (1 << 32) - 1, "all", None)]
+    ips = [(rnd.randrange(0, 1 << 20),) for _ in range(400)] + [(None,), (None,), (0,), (65535,), (65536,), ((1 << 32) - 1,)]
     asn = spark.createDataFrame(ranges, "start_int long, end_int long, isp string, isp_country string")
     df = spark.createDataFrame(ips, "ip_int long")
     got = sorted((r["ip_int"] if r["ip_int"] is not None else -1, r["isp"] or "")
-                 for r in joins.join_asn_range(df, asn).collect())
+                 for r in join(df, asn).collect())
     want = []
     for (ip,) in ips:
         hits = [isp for lo, hi, isp, _ in ranges if ip is not None and lo <= ip <= hi]
@@ -150,6 +151,17 @@ def test_range_join_equals_plain_join(spark):
     assert got == sorted(want)
 
 
+def test_aligned_blocks_cover_each_range_once(spark):
+    ranges = [(0, (1 << 32) - 1), (5, 5), (3, 12), (0, 7), (1, (1 << 32) - 2), (9, 4)]
+    found = joins.aligned_blocks(spark.createDataFrame(ranges, "start_int long, end_int long")).collect()
+    for lo, hi in ranges:
+        parts = sorted((r["_block"] << r["_level"], (r["_block"] + 1) << r["_level"]) for r in found if (r[0], r[1]) == (lo, hi))
+        assert len(parts) <= 62 and (lo <= hi) == bool(parts)
+        if parts:
+            assert (parts[0][0], parts[-1][1]) == (lo, hi + 1) and all(a[1] == b[0] for a, b in zip(parts, parts[1:]))
+    assert sum((r[0], r[1]) == ranges[0] for r in found) == 1
+
+
 def test_sized_shards_laws(spark, sf001, scratch):
     n = spark.read.parquet(os.path.join(sf001, "domain_feed.parquet")).count()
     m = 1000
