@@ -23,6 +23,7 @@ JOBS = {
     "load_counts": feed.load_counts,
     "contact_portfolios": feed.contact_portfolios,
     "abuse_rates": abuse.abuse_rates,
+    "lookalike_domains": abuse.lookalike_domains,
     "contact_mail_screening": abuse.contact_mail_screening,
     "shared_address_clusters": feed.shared_address_clusters,
     "resolution_coverage": feed.resolution_coverage,

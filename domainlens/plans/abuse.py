@@ -1,8 +1,9 @@
-"""Where listed domains meet the threat lists, and whom their contacts' mail reaches."""
+"""Where listed domains meet the threat lists, whom their contacts' mail reaches, and
+which names imitate popular ones."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domainlens.functions.ipv4 import ipv4_to_int
@@ -62,3 +63,41 @@ def contact_mail_screening(spark: SparkSession, base: str) -> DataFrame:
     rest = contacts.where("mail_domain is null").select("mail_domain", "contact", unknown.alias("takes_mail"), no.alias("is_webmail"), no.alias("is_threat"))
     return found.unionByName(rest).select("contact", "mail_domain", "takes_mail", *[
         F.coalesce(c, no).alias(c) for c in ("is_webmail", "is_threat")])
+
+
+def _shortened(text: str) -> Column:
+    """Hashes of all strings that ``text`` becomes by losing at most two
+    characters.  Two spaces at its end stand for characters that need not go."""
+    padded = F.concat(F.col(text), F.lit("  "))
+    last = F.length(padded)
+    without = lambda i, j: F.rtrim(F.concat(F.substring(padded, F.lit(1), i - 1), F.substring(padded, i + 1, j - i - 1),
+                                            F.substring(padded, j + 1, last)))
+    pairs = F.transform(F.sequence(F.lit(1), last - 1),
+                        lambda i: F.transform(F.sequence(i + 1, last), lambda j: F.xxhash64(without(i, j))))
+    return F.array_distinct(F.flatten(pairs))
+
+
+def near_names(names: DataFrame, popular: DataFrame) -> DataFrame:
+    """``name``, ``popular`` and ``edits`` for all pairs one or two edits
+    (an inserted, deleted or replaced character) apart.
+
+    Texts two edits apart become equal once each loses at most two characters, so
+    candidates meet in an equi-join on shortened forms and no name is compared with
+    every popular one.  Names much longer than any popular one take no part."""
+    longest = popular.agg(F.max(F.length("popular"))).first()[0] or 0
+    forms = popular.select("popular", F.explode(_shortened("popular")).alias("form"))
+    asked = names.where(F.length("name") <= longest + 2).select("name", F.explode(_shortened("name")).alias("form"))
+    return (asked.join(forms, "form").select("name", "popular", F.levenshtein("name", "popular", 2).alias("edits"))
+            .where("edits between 1 and 2").distinct())
+
+
+def lookalike_domains(spark: SparkSession, base: str) -> DataFrame:
+    """Listed names that imitate a popular domain: one or two edits away from
+    it and not popular themselves, with its best rank and the name's first day."""
+    popular = (read_table(spark, base, "top_domains").groupBy(F.lower("domain").alias("popular"))
+               .agg(F.min("top_domain_rank").cast("int").alias("top_domain_rank")))
+    names = (read_table(spark, base, "domain_feed").groupBy(normalize_name("domain").alias("name"))
+             .agg(F.min("feed_date").alias("first_listed")).where("name <> ''")
+             .join(popular.select(F.col("popular").alias("name")), "name", "left_anti"))
+    return (near_names(names, popular).join(popular, "popular").join(names, "name")
+            .select("name", "popular", "edits", "top_domain_rank", "first_listed"))
