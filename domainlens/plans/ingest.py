@@ -16,7 +16,7 @@ from domainlens.plans.feed import latest_listing
 from domainlens.sources import sinks
 from domainlens.sources.feed import FEED_FIELDS, HANDOFF_COLUMNS
 from domainlens.sources.keyed_table import KeyedTable
-from domainlens.session import job_dir, read_table
+from domainlens.session import job_dir, path_exists, read_table
 
 FEED_COLUMNS = ["feed_date"] + FEED_FIELDS
 LOG = logging.getLogger(__name__)
@@ -104,18 +104,42 @@ def dns_profile_daily(spark: SparkSession, base: str, day: _dt.date | str | None
                          read_table(spark, base, "suffix_rules"), rows)
 
 
+def _last_step(spark: SparkSession, root: str, day: _dt.date) -> str | None:
+    """The step that the day's runs finished last."""
+    path = os.path.join(root, "journal")
+    if not path_exists(spark, path):
+        return None
+    steps = spark.read.schema("feed_date date, step string, number long").parquet(path)
+    return steps.where(F.col("feed_date") == F.lit(day)).agg(F.max_by("step", "number")).first()[0]
+
+
+def _record_step(spark: SparkSession, root: str, day: _dt.date, step: str) -> None:
+    path = os.path.join(root, "journal")
+    number = spark.read.parquet(path).count() if path_exists(spark, path) else 0
+    spark.createDataFrame([(day, step, number)], "feed_date date, step string, number long").coalesce(1).write.mode("append").parquet(path)
+
+
 def daily_update(spark: SparkSession, base: str, day: _dt.date | str | None = None,
                  root: str | None = None) -> DataFrame:
     """Ingest one feed day and, only once that succeeded, build the daily
-    profile from the stored day and write it next to the snapshot."""
+    profile from the stored day and write it next to the snapshot.
+
+    A journal under ``root`` records each finished step.  If the last run of the day
+    stopped after its ingest, this one starts with the profile; otherwise it does both."""
     root = root or job_dir(spark, "daily-update")
     feed = _feed(spark, base)
     day = _dt.date.fromisoformat(str(day or newest_feed_day(feed)))
-    stored = ingest_day(feed, day, os.path.join(root, "feed"))
+    if _last_step(spark, root, day) == "ingest":
+        LOG.info("feed day %s: already ingested, going on with its profile", day)
+        stored = spark.read.parquet(os.path.join(root, "feed")).where(F.col("feed_date") == F.lit(day)).select(*FEED_COLUMNS)
+    else:
+        stored = ingest_day(feed, day, os.path.join(root, "feed"))
+        _record_step(spark, root, day, "ingest")
     profile = daily_profile(read_table(spark, base, "dns_answers"),
                             read_table(spark, base, "suffix_rules"), stored)
     out = os.path.join(root, "dns_profile", f"feed_date={day.isoformat()}")
     profile.write.mode("overwrite").parquet(out)
+    _record_step(spark, root, day, "profile")
     return spark.read.parquet(out)
 
 
