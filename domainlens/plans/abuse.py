@@ -65,29 +65,46 @@ def contact_mail_screening(spark: SparkSession, base: str) -> DataFrame:
         F.coalesce(c, no).alias(c) for c in ("is_webmail", "is_threat")])
 
 
-def _shortened(text: str) -> Column:
-    """Hashes of all strings that ``text`` becomes by losing at most two
-    characters.  Two spaces at its end stand for characters that need not go."""
-    padded = F.concat(F.col(text), F.lit("  "))
-    last = F.length(padded)
-    without = lambda i, j: F.rtrim(F.concat(F.substring(padded, F.lit(1), i - 1), F.substring(padded, i + 1, j - i - 1),
-                                            F.substring(padded, j + 1, last)))
-    pairs = F.transform(F.sequence(F.lit(1), last - 1),
-                        lambda i: F.transform(F.sequence(i + 1, last), lambda j: F.xxhash64(without(i, j))))
-    return F.array_distinct(F.flatten(pairs))
+def _parts(length: Column) -> Column:
+    """Into how many parts a name is cut: short ones into more, so that what is left
+    without two of them still tells names apart."""
+    return F.when(length < 16, 8).otherwise(5)
+
+
+def _remainders(texts: DataFrame, text: str, edits: int) -> DataFrame:
+    """The rows with ``form``: hashes of what stays of a name when two of its parts are
+    left out, for every name that ``text`` may have been before up to ``edits`` edits
+    inside those parts.
+
+    Edits move what follows them: by ``a`` characters between the two parts, by ``b``
+    after them, which is also the change in length."""
+    moves = range(-edits, edits + 1)
+    cuts = [(parts, i, j, a, b) for parts in (5, 8) for i in range(parts) for j in range(i + 1, parts) for b in moves for a in moves
+            if abs(a) + abs(b - a) <= edits and (a == 0 or j > i + 1)]  # neighbours have nothing between them
+    cut = F.explode(F.array(*[F.struct(*[F.lit(v).alias(c) for c, v in zip("kijab", row)]) for row in cuts]))
+    size = F.length(text) - F.col("b")
+    edge = lambda part: F.floor(part * size / F.col("k")).cast("int")
+    i, j, a, b = (F.col(c) for c in "ijab")
+    kept = F.concat(F.substring(text, F.lit(1), edge(i)), F.substring(text, edge(i + 1) + a + 1, edge(j) - edge(i + 1)),
+                    F.substring(text, edge(j + 1) + b + 1, F.length(text)))
+    return (texts.select("*", cut.alias("cut")).select(*texts.columns, "cut.*").where((size >= 0) & (F.col("k") == _parts(size)))
+            .select(*texts.columns, F.xxhash64(size, i, j, kept).alias("form")))
 
 
 def near_names(names: DataFrame, popular: DataFrame) -> DataFrame:
-    """``name``, ``popular`` and ``edits`` for all pairs one or two edits
-    (an inserted, deleted or replaced character) apart.
-
-    Texts two edits apart become equal once each loses at most two characters, so
-    candidates meet in an equi-join on shortened forms and no name is compared with
-    every popular one.  Names much longer than any popular one take no part."""
+    """All pairs of a ``name`` and a ``popular`` one that are one or two ``edits`` (an
+    inserted, deleted or replaced character) apart, with the other columns of both.
+
+    Two edits touch at most two of a name's parts, so the rest of it stands in the
+    popular name too, and candidates meet in an equi-join on such remainders; no name
+    is compared with every popular one.  A name has 10 to 28 of them; the many ways in
+    which edits may have moved the rest are spelled out for the popular names, which
+    are few beside the listed ones but too many, so multiplied, for a broadcast.
+    Names much longer than any popular one take no part."""
     longest = popular.agg(F.max(F.length("popular"))).first()[0] or 0
-    forms = popular.select("popular", F.explode(_shortened("popular")).alias("form"))
-    asked = names.where(F.length("name") <= longest + 2).select("name", F.explode(_shortened("name")).alias("form"))
-    return (asked.join(forms, "form").select("name", "popular", F.levenshtein("name", "popular", 2).alias("edits"))
+    asked = _remainders(names.where(F.length("name") <= longest + 2), "name", 0)
+    return (asked.join(_remainders(popular, "popular", 2).hint("merge"), "form")
+            .drop("form").withColumn("edits", F.levenshtein("name", "popular", 2))
             .where("edits between 1 and 2").distinct())
 
 
@@ -99,5 +116,4 @@ def lookalike_domains(spark: SparkSession, base: str) -> DataFrame:
     names = (read_table(spark, base, "domain_feed").groupBy(normalize_name("domain").alias("name"))
              .agg(F.min("feed_date").alias("first_listed")).where("name <> ''")
              .join(popular.select(F.col("popular").alias("name")), "name", "left_anti"))
-    return (near_names(names, popular).join(popular, "popular").join(names, "name")
-            .select("name", "popular", "edits", "top_domain_rank", "first_listed"))
+    return near_names(names, popular).select("name", "popular", "edits", "top_domain_rank", "first_listed")
